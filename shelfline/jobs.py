@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
+from shelfline.plans import reports
 from shelfline.plans.ingest import ParsedDump
 from shelfline.sources.dump import LATIN1
 
@@ -152,3 +153,74 @@ def category_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def find_bad_records(spark: SparkSession, root: str) -> DataFrame:
     """Kept records that break a load-aborting rule."""
     return diag.find_bad_records(parse_dump(spark, root))
+
+
+# -- reports ----------------------------------------------------------------
+
+
+def extreme_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Every product's five highest- and five lowest-rated reviews."""
+    return reports.extreme_reviews(read_table(spark, root, "reviews"))
+
+
+def better_selling_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Similar products that sell better than their source product."""
+    return reports.better_selling_similar(
+        read_table(spark, root, "products"), read_table(spark, root, "product_similar")
+    )
+
+
+def rating_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Running mean rating over each product's distinct (date, rating) pairs."""
+    return reports.rating_evolution(read_table(spark, root, "reviews"))
+
+
+def rating_evolution_all_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Running mean rating over every review of each product."""
+    return reports.rating_evolution_all_reviews(read_table(spark, root, "reviews"))
+
+
+def top_sellers_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best sellers of each product group."""
+    return reports.top_sellers_by_group(read_table(spark, root, "products"))
+
+
+def most_helpful_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest mean helpful share."""
+    return reports.most_helpful_products(
+        read_table(spark, root, "reviews"), read_table(spark, root, "products")
+    )
+
+
+def category_ancestors(spark: SparkSession, root: str) -> DataFrame:
+    """The ancestor closure of the category forest."""
+    return reports.category_ancestors(read_table(spark, root, "categories"))
+
+
+def product_category_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Product-category links expanded to all ancestors, counting routes."""
+    return reports.product_category_closure(
+        read_table(spark, root, "product_categories"),
+        read_table(spark, root, "categories"),
+    )
+
+
+def positive_helpfulness(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the mean helpful count of its reviews rated above 3."""
+    return reports.positive_helpfulness(read_table(spark, root, "reviews"))
+
+
+def most_helpful_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with the highest mean positive-review helpfulness."""
+    return reports.most_helpful_categories(
+        read_table(spark, root, "reviews"),
+        read_table(spark, root, "product_categories"),
+        read_table(spark, root, "categories"),
+    )
+
+
+def top_reviewers_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most active reviewers of each product group."""
+    return reports.top_reviewers_by_group(
+        read_table(spark, root, "reviews"), read_table(spark, root, "products")
+    )
