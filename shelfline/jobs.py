@@ -9,12 +9,17 @@ they read the inputs and call the composable functions in ``plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.plans import catalog_checks, integrity, pipeline
 from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
 from shelfline.plans import reports
 from shelfline.plans.ingest import ParsedDump
+from shelfline.schema import CATALOG_TABLES
+from shelfline.session import scratch_path
+from shelfline.sources import catalog_store as store
 from shelfline.sources.dump import LATIN1
 
 UTF8 = "UTF-8"
@@ -224,3 +229,120 @@ def top_reviewers_by_group(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_reviewers_by_group(
         read_table(spark, root, "reviews"), read_table(spark, root, "products")
     )
+
+
+# -- catalog checks and maintenance -----------------------------------------
+
+
+def read_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five catalog tables of a folder of Parquet tables."""
+    return {name: read_table(spark, root, name) for name in CATALOG_TABLES}
+
+
+def _output(spark: SparkSession, out: str | None, name: str) -> str:
+    return out if out is not None else scratch_path(spark, name)
+
+
+def check_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of every catalog constraint."""
+    return integrity.check_integrity(read_tables(spark, root))
+
+
+def repeated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews stored more than once with identical content."""
+    return catalog_checks.repeated_reviews(read_table(spark, root, "reviews"))
+
+
+def catalog_product_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Links, reviews, low ratings and mean rating of every stored product."""
+    return pipeline.catalog_measures(read_tables(spark, root))
+
+
+def dump_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which ASINs of the dump are new, changed or the same as in the catalog."""
+    return catalog_checks.dump_catalog_changes(
+        parse_dump(spark, root), read_table(spark, root, "products")
+    )
+
+
+def delete_cascade_products(
+    spark: SparkSession, root: str, out: str | None = None, group_name: str = "Software"
+) -> DataFrame:
+    """Delete every product of a group with its dependent rows; write the result.
+
+    The catalog after the delete is committed under ``out`` (a fresh folder
+    below the checkpoint root by default).  Returns each table's row count.
+    """
+    cat = read_tables(spark, root)
+    doomed = cat["products"].where(F.col("group_name") == F.lit(group_name))
+    after = integrity.delete_products_cascade(cat, doomed)
+    target = _output(spark, out, "catalog-after-product-delete")
+    store.write_catalog(after, target)
+    return integrity.row_counts(store.read_catalog(spark, target), CATALOG_TABLES)
+
+
+def delete_cascade_categories(
+    spark: SparkSession, root: str, out: str | None = None, name: str = "Recordings"
+) -> DataFrame:
+    """Delete the root categories of a name with their subtrees and links; write the result.
+
+    Returns the row counts of categories and product_categories.
+    """
+    cat = read_tables(spark, root)
+    roots = cat["categories"].where(
+        (F.col("name") == F.lit(name)) & F.col("parent_id").isNull()
+    )
+    after = integrity.delete_categories_cascade(cat, roots)
+    target = _output(spark, out, "catalog-after-category-delete")
+    store.write_catalog(after, target)
+    return integrity.row_counts(
+        store.read_catalog(spark, target), ["categories", "product_categories"]
+    )
+
+
+# -- storage and pipelines --------------------------------------------------
+
+
+def write_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the folder's five tables as a committed catalog; rows written per table."""
+    target = _output(spark, out, "catalog")
+    version = store.write_catalog(read_tables(spark, root), target)
+    return integrity.row_counts(store.open_version(spark, target, version), CATALOG_TABLES)
+
+
+def read_catalog(spark: SparkSession, catalog_root: str) -> DataFrame:
+    """Open a committed catalog under its fixed schema; row count per table."""
+    return integrity.row_counts(store.read_catalog(spark, catalog_root), CATALOG_TABLES)
+
+
+def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the products table as CSV and return the rows read back as strings."""
+    columns = ["product_id", "asin", "title", "group_name", "salesrank"]
+    target = _output(spark, out, "products-csv")
+    store.export_csv(read_table(spark, root, "products").select(*columns), target)
+    return store.read_csv_strings(spark, target, columns)
+
+
+def load_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Full-refresh load of the folder's dump into a catalog; rows per table."""
+    target = _output(spark, out, "catalog")
+    return pipeline.load_catalog(read_table(spark, root, "meta_lines"), target)
+
+
+def run_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the seven reports of the folder's catalog as CSV folders."""
+    target = _output(spark, out, "reports")
+    return pipeline.run_reports(read_tables(spark, root), target)
+
+
+def load_and_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the folder's dump into a fresh catalog, then export the seven reports."""
+    target = _output(spark, out, "load-and-report")
+    pipeline.load_catalog(read_table(spark, root, "meta_lines"), f"{target}/catalog")
+    cat = store.read_catalog(spark, f"{target}/catalog")
+    return pipeline.run_reports(cat, f"{target}/reports")
+
+
+def merge_dump_into_catalog(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
+    """Merge the folder's dump into the committed catalog at ``catalog_root``."""
+    return pipeline.merge_dump(read_table(spark, root, "meta_lines"), catalog_root)

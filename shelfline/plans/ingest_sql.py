@@ -280,3 +280,26 @@ SELECT DISTINCT record_line_id, asin, rule FROM (
   SELECT record_line_id, asin, 'long_key' FROM reviews WHERE length(customer_id) > 20
 )
 """)
+
+DUMP_CATALOG_CHANGES_SQL = _query("""
+SELECT p.asin, CASE
+    WHEN c.asin IS NULL THEN 'new'
+    WHEN k.title IS NOT DISTINCT FROM c.title AND k.group_name IS NOT DISTINCT FROM c.group_name
+      AND k.salesrank IS NOT DISTINCT FROM c.salesrank THEN 'same'
+    ELSE 'changed' END AS status
+FROM products p
+JOIN kept k ON k.record_line_id = p.first_record_line_id
+LEFT JOIN main.products c ON c.asin = p.asin
+""")
+
+LOAD_CATALOG_SQL = _query("""
+SELECT 'products' AS table_name, count(*) AS n_rows FROM products
+UNION ALL SELECT 'reviews', count(*) FROM reviews
+UNION ALL SELECT 'categories', count(DISTINCT category_id) FROM edges
+UNION ALL SELECT 'product_categories', count(*) FROM
+  (SELECT DISTINCT asin, nodes[len(nodes)].id FROM paths WHERE len(nodes) > 0)
+UNION ALL SELECT 'product_similar', count(*) FROM
+  (SELECT DISTINCT asin, similar_asin FROM mentions
+   WHERE similar_asin IN (SELECT asin FROM kept_asins))
+UNION ALL SELECT 'records', count(*) FROM kept
+""")

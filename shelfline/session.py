@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,16 +16,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     The folder comes from the session (``spark.checkpoint.dir`` or the
     SparkContext's checkpoint directory).  Jobs that need to cut lineage or keep
     streaming progress put their files below it, so they survive the loss of
-    any executor.  A session without one is refused rather than falling back to
-    a machine-local folder.
+    any executor.  On a cluster a session without one is refused; only a
+    local-mode session, whose tasks all run in this process, gets a fresh
+    folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
+            )
+        # Local mode runs every task in this process, so a folder of this
+        # machine is shared by all of them.
+        root = tempfile.mkdtemp(prefix="shelfline-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
