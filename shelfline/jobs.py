@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.plans import catalog_checks, integrity, pipeline
+from shelfline.plans import approx, catalog_checks, integrity, pipeline
 from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
@@ -21,6 +21,8 @@ from shelfline.schema import CATALOG_TABLES
 from shelfline.session import scratch_path
 from shelfline.sources import catalog_store as store
 from shelfline.sources.dump import LATIN1
+from shelfline.streaming import dump as stream_dump
+from shelfline.streaming import reviews as stream_reviews
 
 UTF8 = "UTF-8"
 
@@ -346,3 +348,58 @@ def load_and_report(spark: SparkSession, root: str, out: str | None = None) -> D
 def merge_dump_into_catalog(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
     """Merge the folder's dump into the committed catalog at ``catalog_root``."""
     return pipeline.merge_dump(read_table(spark, root, "meta_lines"), catalog_root)
+
+
+# -- approximate reports ----------------------------------------------------
+
+
+def approx_distinct_reviewers_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct reviewers per product group."""
+    return approx.approx_distinct_reviewers_by_group(
+        read_table(spark, root, "reviews"), read_table(spark, root, "products")
+    )
+
+
+def approx_top_reviewers_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most active reviewers per product group, with bounded error."""
+    return approx.approx_top_reviewers_by_group(
+        read_table(spark, root, "reviews"), read_table(spark, root, "products")
+    )
+
+
+# -- streaming --------------------------------------------------------------
+
+
+def stream_product_measures(spark: SparkSession, review_folder: str, state_root: str) -> DataFrame:
+    """Maintain product measures over review files in a folder; current result."""
+    stream_reviews.maintain_product_measures(
+        stream_reviews.review_stream(spark, review_folder), state_root
+    )
+    return stream_reviews.product_measures(spark, state_root)
+
+
+def stream_top_reviewers_by_group(
+    spark: SparkSession, review_folder: str, products_root: str, state_root: str
+) -> DataFrame:
+    """Maintain per-group reviewer counts over arriving reviews; current top ten."""
+    stream_reviews.maintain_reviewer_counts(
+        stream_reviews.review_stream(spark, review_folder),
+        read_table(spark, products_root, "products"),
+        state_root,
+    )
+    return stream_reviews.top_reviewers(spark, state_root)
+
+
+def stream_rating_evolution(spark: SparkSession, review_folder: str, state_root: str) -> DataFrame:
+    """Maintain rating curves over arriving reviews, revised by late ones."""
+    stream_reviews.maintain_rating_pairs(
+        stream_reviews.review_stream(spark, review_folder), state_root
+    )
+    return stream_reviews.rating_curves(spark, state_root)
+
+
+def stream_load_dump(
+    spark: SparkSession, dump_folder: str, state_root: str, catalog_root: str
+) -> DataFrame:
+    """Keep a catalog current over dump files arriving in a folder; row counts."""
+    return stream_dump.stream_load(spark, dump_folder, state_root, catalog_root)

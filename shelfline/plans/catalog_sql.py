@@ -126,3 +126,18 @@ SELECT coalesce(product_id::VARCHAR, '') AS product_id, coalesce(asin, '') AS as
   coalesce(salesrank::VARCHAR, '') AS salesrank
 FROM products
 """
+
+PRODUCT_REVIEW_MEASURES_SQL = """
+SELECT asin, count(*) AS n_reviews, count(*) FILTER (WHERE rating <= 2) AS n_low_ratings,
+  avg(rating)::DOUBLE AS avg_rating
+FROM reviews WHERE asin IS NOT NULL GROUP BY asin
+"""
+
+TOP_REVIEWERS_BY_GROUP_APPROX_SQL = """
+SELECT group_name, customer_id, n_reviews::DOUBLE AS approx_reviews FROM (
+  SELECT group_name, customer_id, n_reviews, row_number() OVER (PARTITION BY group_name
+    ORDER BY n_reviews DESC, customer_id ASC NULLS LAST) AS pos
+  FROM (SELECT p.group_name, r.customer_id, count(*) AS n_reviews
+        FROM reviews r JOIN products p USING (asin) GROUP BY p.group_name, r.customer_id))
+WHERE pos <= 10
+"""

@@ -303,3 +303,15 @@ UNION ALL SELECT 'product_similar', count(*) FROM
    WHERE similar_asin IN (SELECT asin FROM kept_asins))
 UNION ALL SELECT 'records', count(*) FROM kept
 """)
+
+PARSE_NESTED_RECORDS_SQL = _query("""
+SELECT k.record_line_id, k.source_id, k.asin, k.title, k.group_name, k.salesrank,
+  coalesce(k."similar", []::VARCHAR[]) AS "similar",
+  coalesce((SELECT list(p.nodes ORDER BY p.path_pos) FROM paths p
+            WHERE p.record_line_id = k.record_line_id), []) AS category_paths,
+  coalesce((SELECT list({'review_date': r.review_date, 'customer_id': r.customer_id,
+                         'rating': r.rating, 'votes': r.votes, 'helpful': r.helpful}
+                        ORDER BY r.line_id)
+            FROM reviews r WHERE r.record_line_id = k.record_line_id), []) AS reviews
+FROM kept k
+""")

@@ -142,3 +142,21 @@ SELECT group_name, customer_id, n_reviews FROM (
         FROM reviews r JOIN products p USING (asin) GROUP BY p.group_name, r.customer_id))
 WHERE pos <= 10
 """
+
+_BUSIEST = (
+    "(SELECT asin FROM reviews WHERE asin IS NOT NULL GROUP BY asin "
+    "ORDER BY count(*) DESC, asin LIMIT 1)"
+)
+
+RUN_REPORTS_SQL = f"""
+SELECT 'result_query1' AS report, count(*) AS n_rows FROM ({EXTREME_REVIEWS_SQL}) q
+  WHERE asin = {_BUSIEST}
+UNION ALL SELECT 'result_query2', count(*) FROM ({BETTER_SELLING_SIMILAR_SQL}) q
+  WHERE asin = {_BUSIEST}
+UNION ALL SELECT 'result_query3', count(*) FROM ({RATING_EVOLUTION_SQL}) q
+  WHERE asin = {_BUSIEST}
+UNION ALL SELECT 'result_query4', count(*) FROM ({TOP_SELLERS_BY_GROUP_SQL}) q
+UNION ALL SELECT 'result_query5', count(*) FROM ({MOST_HELPFUL_PRODUCTS_SQL}) q
+UNION ALL SELECT 'result_query6', count(*) FROM ({MOST_HELPFUL_CATEGORIES_SQL}) q
+UNION ALL SELECT 'result_query7', count(*) FROM ({TOP_REVIEWERS_BY_GROUP_SQL}) q
+"""
