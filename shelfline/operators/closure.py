@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A forest deeper than 2^MAX_ROUNDS levels is treated as a cycle.
-MAX_ROUNDS = 40
+# Rounds allowed; 2^MAX_ROUNDS levels exceeds any real hierarchy.
+MAX_ROUNDS = 30
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def ancestor_pairs(nodes: DataFrame, node_col: str, parent_col: str) -> DataFram
     """All (node, ancestor, depth) pairs with depth >= 1.
 
     A walk stops at a NULL parent or at a parent that is not itself a node.
-    Columns: node, ancestor, depth (int).  Raises if the graph has a cycle.
+    Columns: node, ancestor, depth (int).  Raises if the graph has a cycle: a
+    node that becomes its own ancestor.  One small aggregate per round decides
+    whether to go on.
     """
     ids = nodes.select(F.col(node_col).alias("ancestor")).distinct()
     step = (
@@ -50,9 +52,15 @@ def ancestor_pairs(nodes: DataFrame, node_col: str, parent_col: str) -> DataFram
     pairs = _cut_lineage(step)
     length = 1
     for _ in range(MAX_ROUNDS):
-        longest = pairs.where(F.col("depth") == length)
-        if longest.isEmpty():
+        state = pairs.agg(
+            F.count_if(F.col("depth") == length).alias("longest"),
+            F.count_if(F.col("node") == F.col("ancestor")).alias("loops"),
+        ).first()
+        if state.loops:
+            break
+        if state.longest == 0:
             return pairs
+        longest = pairs.where(F.col("depth") == length)
         rest = pairs.select(
             F.col("node").alias("_mid"),
             F.col("ancestor").alias("_anc"),
