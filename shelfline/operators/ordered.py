@@ -26,10 +26,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Bounds of a chosen bucket width: a bucket never holds more than
+# MAX_BUCKET_WIDTH consecutive keys (one task's window), and the bucket table
+# stays at span / MAX_BUCKET_WIDTH rows (half a million at 2 * 10^12 keys).
+MIN_BUCKET_WIDTH = 1 << 10
+MAX_BUCKET_WIDTH = 1 << 22
+BUCKETS_PER_CORE = 4
 
 
-def _bucket(order_col: str, width: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+def choose_bucket_width(df: DataFrame, order_col: str) -> int:
+    """A bucket width that gives every core a few buckets of ``df``'s key span.
+
+    Reads only the minimum and maximum of the key (Parquet statistics).
+    """
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return MIN_BUCKET_WIDTH
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    width = -(-(hi - lo + 1) // (cores * BUCKETS_PER_CORE))
+    return int(min(MAX_BUCKET_WIDTH, max(MIN_BUCKET_WIDTH, width)))
+
+
+def bucket_of(order_col: str, width: int) -> Column:
+    """The bucket number of a key: ``key div width`` (-1 for a NULL key).
+
+    The expression is never NULL, so joins on it infer no extra filter and
+    every use of the same bucketed input plans the same shuffle, which
+    adaptive execution then runs once and reuses.
+    """
+    return F.coalesce(F.floor(F.col(order_col) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+
+
+_bucket = bucket_of
 
 
 def fill_forward(

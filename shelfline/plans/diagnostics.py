@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import parse_int, split_ws, token
+from shelfline.functions.text import parse_int, token
 from shelfline.plans.ingest import ParsedDump, kept_asins, similar_mentions
 from shelfline.plans.normalize import category_edges, first_per_key
 from shelfline.sources import dump as d
@@ -105,7 +105,7 @@ def find_bad_records(dump: ParsedDump) -> DataFrame:
     Columns: record_line_id, asin, rule.
     """
     kept = dump.kept
-    toks = split_ws(F.col("text"))
+    toks = F.col("toks")
     parsed_date = F.try_to_date(token(toks, 0), "yyyy-M-d")
     reviews = (
         dump.lines.where(F.col("kind") == d.KIND_REVIEW)

@@ -27,7 +27,7 @@ from shelfline.functions.text import (
     strip_ws,
     token,
 )
-from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH, number_rows
+from shelfline.operators.ordered import choose_bucket_width, number_rows
 from shelfline.sources import dump as d
 
 REVIEW_STRUCT = (
@@ -46,7 +46,7 @@ def _last_of(kind: str, value: Column) -> Column:
 
 
 def _tokens() -> Column:
-    return split_ws(F.col("text"))
+    return F.col("toks")
 
 
 def review_fields() -> list[Column]:
@@ -275,8 +275,11 @@ def nested_records(kept: DataFrame, reviews: DataFrame, paths: DataFrame) -> Dat
 class ParsedDump:
     """The dump's lines labelled and assigned to records, with derived parts.
 
-    Building one is lazy; ``persist()`` keeps the labelled lines for jobs that
-    read them several times (a full load reads them five times).
+    Building one is lazy apart from one small aggregate: without an explicit
+    ``bucket_width`` the width of the ordered buckets is chosen from the span
+    of ``line_id`` and the cluster's parallelism.  ``persist()`` keeps the
+    labelled lines for jobs that read them several times (a full load reads
+    them five times).
     """
 
     def __init__(
@@ -284,8 +287,10 @@ class ParsedDump:
         meta_lines: DataFrame,
         encoding: str = d.LATIN1,
         *,
-        bucket_width: int = DEFAULT_BUCKET_WIDTH,
+        bucket_width: int | None = None,
     ) -> None:
+        if bucket_width is None:
+            bucket_width = choose_bucket_width(meta_lines, "line_id")
         self.bucket_width = bucket_width
         self.lines = d.record_lines(meta_lines, encoding, bucket_width=bucket_width)
         self._summary: DataFrame | None = None

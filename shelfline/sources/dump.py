@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import REVIEW_LINE_PATTERN, strip_ws
-from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH, fill_forward
+from shelfline.functions.text import REVIEW_LINE_PATTERN, split_ws, strip_ws
+from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH, bucket_of, fill_forward
 
 LATIN1 = "ISO-8859-1"
 
@@ -62,24 +62,37 @@ def line_kind(text: Column) -> Column:
     )
 
 
-def decode_lines(meta_lines: DataFrame, encoding: str = LATIN1) -> DataFrame:
+def decode_lines(
+    meta_lines: DataFrame, encoding: str = LATIN1, *, bucket_width: int | None = None
+) -> DataFrame:
     """Decode and strip every line and label it.
 
-    Returns ``line_id, file_name, text, kind``.  ``encoding`` is the charset of
+    Returns ``line_id, file_name, text, kind, toks`` (the white-space tokens
+    of Id, ASIN, similar and review lines, NULL for others).  ``encoding`` is the charset of
     the dump bytes; Latin-1 maps each byte to one character, so UTF-8 input
     read that way shows multi-byte letters as mojibake, as the catalog expects.
+
+    With ``bucket_width`` the raw lines are first hash-partitioned by their
+    ``line_id`` bucket: that is the shuffle the record assignment needs anyway,
+    and decoding after it spreads the text work over all tasks even when the
+    dump arrives as a few large files.
     """
+    raw = meta_lines.select(
+        F.col("line_id").cast("long").alias("line_id"), "file_name", "line"
+    )
+    if bucket_width is not None:
+        raw = raw.repartition(bucket_of("line_id", bucket_width))
     text = strip_ws(F.decode(F.col("line"), encoding))
-    return meta_lines.select(
-        F.col("line_id").cast("long").alias("line_id"),
-        "file_name",
-        text.alias("text"),
-    ).withColumn("kind", line_kind(F.col("text")))
+    labelled = raw.select("line_id", "file_name", text.alias("text")).withColumn(
+        "kind", line_kind(F.col("text"))
+    )
+    # Tokens are needed only for the lines whose fields are white-space
+    # separated; they are split once here and read by every later step.
+    tokenised = F.col("kind").isin(KIND_ID, KIND_ASIN, KIND_SIMILAR, KIND_REVIEW)
+    return labelled.withColumn("toks", F.when(tokenised, split_ws(F.col("text"))))
 
 
-def assign_records(
-    lines: DataFrame, *, bucket_width: int = DEFAULT_BUCKET_WIDTH
-) -> DataFrame:
+def assign_records(lines: DataFrame, *, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Attach ``record_line_id`` (the line_id of the record's ``Id:`` line).
 
     Preamble lines are dropped.  A line belongs to the latest ``Id:`` line at or
@@ -103,5 +116,8 @@ def record_lines(
     *,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
-    """All lines that belong to a record: ``record_line_id, line_id, file_name, text, kind``."""
-    return assign_records(decode_lines(meta_lines, encoding), bucket_width=bucket_width)
+    """Lines that belong to a record: ``record_line_id, line_id, file_name, text, kind, toks``."""
+    return assign_records(
+        decode_lines(meta_lines, encoding, bucket_width=bucket_width),
+        bucket_width=bucket_width,
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH
 from shelfline.plans.ingest import ParsedDump
 from shelfline.plans.integrity import row_counts
 from shelfline.plans.normalize import build_catalog
@@ -52,7 +53,7 @@ class StagedDump(ParsedDump):
     """The parsed parts of every processed batch, read back as one dump."""
 
     def __init__(self, spark: SparkSession, state_root: str) -> None:
-        self.bucket_width = ParsedDump.__init__.__kwdefaults__["bucket_width"]
+        self.bucket_width = DEFAULT_BUCKET_WIDTH
         self.lines = None
         self._summary = None
         parts = {
