@@ -152,10 +152,14 @@ mentions AS (
 """
 
 
-def _query(body: str, decode: str = _LATIN1) -> str:
+def dump_query(body: str, decode: str = _LATIN1) -> str:
+    """A query over the dump's parsed views (lines, kept, reviews, paths, edges...)."""
     return "WITH " + _lines_cte(decode).strip() + "\n" + body.strip() + "\n"
 
 
+_query = dump_query
+
+
 READ_RECORDS_SQL = _query("""
 SELECT record_line_id, max(file_name) AS file_name,
   arg_max_null(toks[2], line_id) FILTER (WHERE kind = 'id') AS source_id,
