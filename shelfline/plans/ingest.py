@@ -27,7 +27,7 @@ from shelfline.functions.text import (
     strip_ws,
     token,
 )
-from shelfline.operators.ordered import choose_bucket_width, number_rows
+from shelfline.operators.ordered import bucket_of, choose_bucket_width, number_rows
 from shelfline.sources import dump as d
 
 REVIEW_STRUCT = (
@@ -121,24 +121,61 @@ def attach_record(detail: DataFrame, kept: DataFrame) -> DataFrame:
     return detail.join(kept.select("record_line_id", "asin"), "record_line_id")
 
 
-def review_lines(lines: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row per review line of a kept record, repeats kept.
+def with_record_keys(lines: DataFrame, bucket_width: int) -> DataFrame:
+    """Add each line's record ``asin`` and ``discontinued`` flag, without a shuffle.
 
-    Columns: line_id, record_line_id, asin, review_date, customer_id, rating,
-    votes, helpful.
+    The labelled lines are already hash-partitioned by ``line_id`` bucket, and
+    a record's lines are consecutive, so a window over (bucket, record) sees
+    the whole record except when the record crosses a bucket boundary.  At
+    most one record crosses each boundary, so those records (bounded by the
+    number of buckets) are completed from per-(bucket, record) partials and
+    broadcast back.
     """
-    raw = lines.where(_is(d.KIND_REVIEW)).select(
-        "line_id", "record_line_id", *review_fields()
+    is_asin = _is(d.KIND_ASIN)
+    asin_value = F.when(is_asin, token(_tokens(), 1))
+    asin_order = F.when(is_asin, F.col("line_id"))
+    disc = _is(d.KIND_DISCONTINUED)
+    tmp = lines.withColumn("_kb", bucket_of("line_id", bucket_width))
+    part = Window.partitionBy("_kb", "record_line_id")
+    partial = (
+        tmp.withColumn("_pa", F.max_by(asin_value, asin_order).over(part))
+        .withColumn("_pd", F.max(disc).over(part))
     )
-    return attach_record(raw, kept).select(
-        "line_id",
-        "record_line_id",
-        "asin",
-        "review_date",
-        "customer_id",
-        "rating",
-        "votes",
-        "helpful",
+    pieces = tmp.groupBy("_kb", "record_line_id").agg(
+        F.max_by(asin_value, asin_order).alias("_a"),
+        F.max(asin_order).alias("_o"),
+        F.max(disc).alias("_d"),
+    )
+    crossing = (
+        pieces.groupBy("record_line_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max_by("_a", "_o").alias("_ca"),
+            F.max("_d").alias("_cd"),
+        )
+        .where(F.col("_n") > 1)
+        .select("record_line_id", "_ca", "_cd", F.lit(True).alias("_crossing"))
+    )
+    crossed = F.col("_crossing").isNotNull()
+    return (
+        partial.join(F.broadcast(crossing), "record_line_id", "left")
+        .withColumn("asin", F.when(crossed, F.col("_ca")).otherwise(F.col("_pa")))
+        .withColumn(
+            "discontinued", F.when(crossed, F.col("_cd")).otherwise(F.col("_pd"))
+        )
+        .drop("_kb", "_pa", "_pd", "_ca", "_cd", "_crossing")
+    )
+
+
+def review_lines(keyed_lines: DataFrame) -> DataFrame:
+    """One row per review line of a kept record, repeats kept.
+
+    Takes lines with their record keys (``with_record_keys``).  Columns:
+    line_id, record_line_id, asin, review_date, customer_id, rating, votes,
+    helpful.
+    """
+    return keyed_lines.where(_is(d.KIND_REVIEW) & ~F.col("discontinued")).select(
+        "line_id", "record_line_id", "asin", *review_fields()
     )
 
 
@@ -318,7 +355,7 @@ class ParsedDump:
         return kept_records(self.summary)
 
     def reviews(self) -> DataFrame:
-        return review_lines(self.lines, self.kept)
+        return review_lines(with_record_keys(self.lines, self.bucket_width))
 
     def paths(self) -> DataFrame:
         return path_lines(self.lines, self.kept)

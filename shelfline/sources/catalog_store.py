@@ -13,14 +13,16 @@ the version named by the highest commit, so they see either the old or the
 new catalog, never a mix; a write that stops half way leaves an uncommitted
 version folder that no reader opens.
 
-Tables are written globally sorted by their storage order, so the same input
-gives the same files' contents on every run.
+Reviews are written globally sorted by product, the other tables hash
+partitioned by their key and sorted within each file; either way the same
+input gives the same files' contents on every run.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfline.schema import CATALOG_SCHEMAS, CATALOG_TABLES, PRODUCT_MEASURES, STORAGE_ORDER
 
 COMMITS = "_commits"
+# Tables stored in one global order (readers look products' reviews up by asin).
+GLOBALLY_SORTED = {"reviews"}
 VERSIONS = "versions"
 
 
@@ -81,19 +85,35 @@ def _create_commit(spark: SparkSession, root: str, seq: int, info: dict) -> None
         stream.close()
 
 
+def _write_table(name: str, df: DataFrame, path: str) -> None:
+    df = _conform(name, df)
+    keys = STORAGE_ORDER[name]
+    if name in GLOBALLY_SORTED:
+        ordered = df.orderBy(*keys)
+    else:
+        # Hash-partitioned by the leading key and sorted inside each file:
+        # deterministic, and no sampling pass for range boundaries.
+        ordered = df.repartition(keys[0]).sortWithinPartitions(*keys)
+    ordered.write.mode("errorifexists").parquet(path)
+
+
 def stage_catalog(tables: dict[str, DataFrame], root: str) -> str:
-    """Write the five tables into a new, not yet committed version folder."""
+    """Write the five tables into a new, not yet committed version folder.
+
+    The tables are independent, so their writes are submitted as concurrent
+    Spark jobs; the version is only usable once all of them have finished.
+    """
     missing = [n for n in CATALOG_TABLES if n not in tables]
     if missing:
         raise ValueError(f"catalog tables missing: {missing}")
     version = uuid.uuid4().hex
-    for name in CATALOG_TABLES:
-        df = _conform(name, tables[name])
-        (
-            df.orderBy(*STORAGE_ORDER[name])
-            .write.mode("errorifexists")
-            .parquet(version_path(root, version, name))
-        )
+    with ThreadPoolExecutor(max_workers=len(CATALOG_TABLES)) as pool:
+        futures = [
+            pool.submit(_write_table, n, tables[n], version_path(root, version, n))
+            for n in CATALOG_TABLES
+        ]
+        for f in futures:
+            f.result()
     return version
 
 
