@@ -15,7 +15,7 @@ from shelfline.plans import approx, catalog_checks, integrity, pipeline
 from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
-from shelfline.plans import reports
+from shelfline.plans import reports, trends
 from shelfline.plans.ingest import ParsedDump
 from shelfline.schema import CATALOG_TABLES
 from shelfline.session import scratch_path
@@ -403,3 +403,20 @@ def stream_load_dump(
 ) -> DataFrame:
     """Keep a catalog current over dump files arriving in a folder; row counts."""
     return stream_dump.stream_load(spark, dump_folder, state_root, catalog_root)
+
+
+# -- trends -----------------------------------------------------------------
+
+
+def review_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews, distinct reviewers and mean rating per product group and month."""
+    return trends.review_activity_by_month(
+        read_table(spark, root, "reviews"), read_table(spark, root, "products")
+    )
+
+
+def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products under every category, descendants included."""
+    return trends.category_product_counts(
+        read_table(spark, root, "product_categories"), read_table(spark, root, "categories")
+    )

@@ -6,7 +6,7 @@ import pytest
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
 from shelfline import jobs
-from shelfline.plans import catalog_sql, ingest_sql, reports_sql
+from shelfline.plans import catalog_sql, ingest_sql, reports_sql, trends
 
 CASES = {
     "read_records": (jobs.read_records, ingest_sql.READ_RECORDS_SQL),
@@ -52,6 +52,8 @@ CASES = {
     "most_helpful_categories": (jobs.most_helpful_categories, reports_sql.MOST_HELPFUL_CATEGORIES_SQL),
     "top_reviewers_by_group": (jobs.top_reviewers_by_group, reports_sql.TOP_REVIEWERS_BY_GROUP_SQL),
     "approx_top_reviewers_by_group": (jobs.approx_top_reviewers_by_group, catalog_sql.TOP_REVIEWERS_BY_GROUP_APPROX_SQL),
+    "review_activity_by_month": (jobs.review_activity_by_month, trends.REVIEW_ACTIVITY_BY_MONTH_SQL),
+    "category_product_counts": (jobs.category_product_counts, trends.CATEGORY_PRODUCT_COUNTS_SQL),
 }
 
 # The odd tables (nulls, repeats) are run for the catalog-side jobs, whose
@@ -62,7 +64,8 @@ ODD = [n for n in CASES if n in {
     "rating_evolution", "rating_evolution_all_reviews", "top_sellers_by_group",
     "most_helpful_products", "category_ancestors", "product_category_closure",
     "positive_helpfulness", "most_helpful_categories", "top_reviewers_by_group",
-    "approx_top_reviewers_by_group", "dump_catalog_changes",
+    "approx_top_reviewers_by_group", "dump_catalog_changes", "review_activity_by_month",
+    "category_product_counts",
 }]
 
 
