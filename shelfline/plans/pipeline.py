@@ -228,3 +228,12 @@ def catalog_measures(cat: dict[str, DataFrame]) -> DataFrame:
     return catalog_checks.catalog_product_measures(
         cat["products"], cat["product_categories"], cat["reviews"]
     )
+
+
+def load_catalog_from_text(
+    spark: SparkSession, dump_path: str, root: str, *, encoding: str = LATIN1
+) -> DataFrame:
+    """Full refresh from raw dump text files (plain or gzip) instead of a line table."""
+    from shelfline.sources.dump import read_dump_files
+
+    return load_catalog(read_dump_files(spark, dump_path), root, encoding=encoding)

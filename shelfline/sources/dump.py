@@ -121,3 +121,54 @@ def record_lines(
         decode_lines(meta_lines, encoding, bucket_width=bucket_width),
         bucket_width=bucket_width,
     )
+
+
+def read_dump_files(spark, path: str) -> DataFrame:
+    """Read raw dump text files into the line table (``meta_lines`` shape).
+
+    Columns: line_id (position in the whole dump: files in path order, then
+    line order), file_name (base name), line_no (1-based within its file) and
+    line (the raw bytes without the final ``\\n``; a ``\\r`` before it stays).
+    Gzip files are read directly.
+
+    Lines keep their bytes because the text reader does not transcode: the
+    string it produces holds the file's bytes, and a cast to binary returns
+    them.  Positions are computed without moving lines: within one input
+    split, ``monotonically_increasing_id`` is consecutive, so a line's offset
+    in its split is its id minus the split's smallest id; a table with one row
+    per split (bounded by the number of splits) gives each split its starting
+    position.
+    """
+    from pyspark.sql import Window
+
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("value").cast("binary").alias("line"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+    )
+    pieces = raw.groupBy("_path", "_block").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    in_dump = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = pieces.select(
+        "_path",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(in_dump), F.lit(0)).alias("_dump_off"),
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_off"),
+    )
+    pos = F.col("_mid") - F.col("_first")
+    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
+        (F.col("_dump_off") + pos).cast("long").alias("line_id"),
+        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        (F.col("_file_off") + pos + 1).cast("long").alias("line_no"),
+        "line",
+    )
