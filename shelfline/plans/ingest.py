@@ -23,7 +23,6 @@ from shelfline.functions.text import (
     after_first_colon,
     parse_digits,
     parse_int,
-    split_ws,
     strip_ws,
     token,
 )
@@ -116,11 +115,6 @@ def read_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_record(detail: DataFrame, kept: DataFrame) -> DataFrame:
-    """Keep detail lines of kept records and add the record's asin."""
-    return detail.join(kept.select("record_line_id", "asin"), "record_line_id")
-
-
 def with_record_keys(lines: DataFrame, bucket_width: int) -> DataFrame:
     """Add each line's record ``asin`` and ``discontinued`` flag, without a shuffle.
 
@@ -194,20 +188,22 @@ def _path_nodes(text: Column) -> Column:
     )
 
 
-def path_lines(lines: DataFrame, kept: DataFrame) -> DataFrame:
+def path_lines(keyed_lines: DataFrame) -> DataFrame:
     """One row per category path line of a kept record.
 
-    Columns: line_id, record_line_id, asin, path_pos (1-based among the
-    record's path lines, empty ones included), nodes (array of (id, name)),
-    prev_last_id (last node of the latest earlier non-empty path line of the
-    same record, or NULL).
+    Takes lines with their record keys (``with_record_keys``).  Columns:
+    line_id, record_line_id, asin, path_pos (1-based among the record's path
+    lines, empty ones included), nodes (array of (id, name)), prev_last_id
+    (last node of the latest earlier non-empty path line of the same record,
+    or NULL).  Path lines are shuffled by record for the two positions; a
+    record's path lines are few, so each window partition stays small.
     """
-    raw = lines.where(_is(d.KIND_PATH)).select(
-        "line_id", "record_line_id", _path_nodes(F.col("text")).alias("nodes")
+    raw = keyed_lines.where(_is(d.KIND_PATH) & ~F.col("discontinued")).select(
+        "line_id", "record_line_id", "asin", _path_nodes(F.col("text")).alias("nodes")
     )
     in_record = Window.partitionBy("record_line_id").orderBy("line_id")
     last_id = F.when(F.size("nodes") > 0, F.element_at("nodes", -1)["id"])
-    return attach_record(raw, kept).select(
+    return raw.select(
         "line_id",
         "record_line_id",
         "asin",
@@ -331,11 +327,14 @@ class ParsedDump:
         self.bucket_width = bucket_width
         self.lines = d.record_lines(meta_lines, encoding, bucket_width=bucket_width)
         self._summary: DataFrame | None = None
+        self._keyed: DataFrame | None = None
 
     def persist(self) -> "ParsedDump":
+        """Keep the labelled lines (with their record keys) and the record summary."""
         from pyspark import StorageLevel
 
-        self.lines = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        self._keyed = self.keyed_lines().persist(StorageLevel.MEMORY_AND_DISK)
+        self.lines = self._keyed
         self._summary = self.summary.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
@@ -354,11 +353,17 @@ class ParsedDump:
     def kept(self) -> DataFrame:
         return kept_records(self.summary)
 
+    def keyed_lines(self) -> DataFrame:
+        """Record lines with their record's asin and discontinued flag."""
+        if self._keyed is not None:
+            return self._keyed
+        return with_record_keys(self.lines, self.bucket_width)
+
     def reviews(self) -> DataFrame:
-        return review_lines(with_record_keys(self.lines, self.bucket_width))
+        return review_lines(self.keyed_lines())
 
     def paths(self) -> DataFrame:
-        return path_lines(self.lines, self.kept)
+        return path_lines(self.keyed_lines())
 
     def nodes(self, *, chain_paths: bool = True) -> DataFrame:
         return category_nodes(self.paths(), chain_paths=chain_paths)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numeric import exact_mean, truncate_guarded, truncated_ratio
 from shelfline.operators.closure import ancestors_with_self
+from shelfline.operators.sizing import broadcast_if_small
 
 REVIEW_COLUMNS = [
     "review_id",
@@ -214,8 +215,13 @@ def _route_ancestors(categories: DataFrame) -> DataFrame:
 
 
 def _link_routes(links: DataFrame, categories: DataFrame) -> DataFrame:
-    """Links expanded to (asin-side columns..., category met on the walk)."""
-    anc = _route_ancestors(categories)
+    """Links expanded to (link columns..., ``_met``: each category met on the walk).
+
+    The closure has one row per (category, ancestor) pair, which depends on
+    the category forest only; it is broadcast when its measured row count
+    allows, so the links never shuffle for the expansion.
+    """
+    anc = broadcast_if_small(_route_ancestors(categories))
     return links.join(anc, links["category_id"] == anc["_linked"], "left").withColumn(
         "_met", F.coalesce(F.col("_anc"), F.col("category_id"))
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.sizing import broadcast_if_small
 from shelfline.plans.reports import category_ancestors
 
 
@@ -43,8 +44,10 @@ def category_product_counts(links: DataFrame, categories: DataFrame) -> DataFram
     category) before the expansion to ancestors.
     """
     pairs = links.select("asin", "category_id").where(F.col("asin").isNotNull()).distinct()
-    anc = category_ancestors(categories).select(
-        F.col("category_id").alias("_linked"), F.col("ancestor_id").alias("category_id")
+    anc = broadcast_if_small(
+        category_ancestors(categories).select(
+            F.col("category_id").alias("_linked"), F.col("ancestor_id").alias("category_id")
+        )
     )
     counts = (
         pairs.join(anc, pairs["category_id"] == anc["_linked"])

@@ -56,6 +56,7 @@ class StagedDump(ParsedDump):
         self.bucket_width = DEFAULT_BUCKET_WIDTH
         self.lines = None
         self._summary = None
+        self._keyed = None
         parts = {
             p: spark.read.parquet(f"{state_root}/stage/{p}").drop("batch_id") for p in PARTS
         }
