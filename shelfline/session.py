@@ -40,3 +40,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings the jobs are designed for at scale.  Adaptive execution re-plans
+# from measured shuffle sizes: it coalesces small partitions, splits skewed
+# join partitions (a product or customer holding a large share of reviews),
+# and turns a join into a broadcast only when the measured side is small.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Set ``SCALE_SETTINGS`` on a session, leaving values the user already set."""
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
