@@ -73,7 +73,9 @@ class StagedDump(ParsedDump):
         return self._paths
 
 
-def _stage_batch(state_root: str, encoding: str):
+def _stage_batch(
+    state_root: str, encoding: str, catalog_root: str | None = None, refresh_every: int = 0
+):
     def _process(batch: DataFrame, batch_id: int) -> None:
         dump = ParsedDump(batch, encoding).persist()
         try:
@@ -85,6 +87,8 @@ def _stage_batch(state_root: str, encoding: str):
                 )
         finally:
             dump.unpersist()
+        if catalog_root is not None and refresh_every and (batch_id + 1) % refresh_every == 0:
+            refresh_catalog(batch.sparkSession, state_root, catalog_root)
 
     return _process
 
@@ -101,15 +105,18 @@ def stream_load(
     catalog_root: str,
     *,
     encoding: str = LATIN1,
+    refresh_every: int = 0,
 ) -> DataFrame:
     """Process every dump file available now, then refresh and commit the catalog.
 
-    Returns table_name, n_rows for the five tables plus 'records'.
+    With ``refresh_every`` = n the catalog is also rebuilt and committed after
+    every n-th micro-batch, for streams that run continuously.  Returns
+    table_name, n_rows for the five tables plus 'records'.
     """
     query = (
         dump_stream(spark, source_folder)
         .writeStream.option("checkpointLocation", f"{state_root}/checkpoint")
-        .foreachBatch(_stage_batch(state_root, encoding))
+        .foreachBatch(_stage_batch(state_root, encoding, catalog_root, refresh_every))
         .trigger(availableNow=True)
         .start()
     )

@@ -78,6 +78,7 @@ def test_dump_stream_matches_full_load_with_late_targets(spark, scratch):
             stream_dump.stream_load(
                 spark, os.path.join(source, "*", "*.parquet"),
                 os.path.join(scratch, "state"), os.path.join(scratch, "catalog"),
+                refresh_every=1,
             ).collect()
     got = stream_dump.stream_load(
         spark, os.path.join(source, "*", "*.parquet"),
