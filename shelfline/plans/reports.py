@@ -96,14 +96,19 @@ def better_selling_similar(
     )
 
 
-def rating_evolution(reviews: DataFrame, asin: str | None = None) -> DataFrame:
+def rating_evolution(
+    reviews: DataFrame, asin: str | None = None, distinct_pairs: bool = True
+) -> DataFrame:
     """Running mean rating over each product's distinct (date, rating) pairs.
 
     Same-day reviews with equal ratings count once.  Pairs are ordered by date,
     then rating (NULL last); the mean of the rated pairs so far is truncated
     toward zero to 2 decimals.  A product has at most one pair per day and
-    rating, so even the busiest product's window stays small.
+    rating, so even the busiest product's window stays small.  With
+    ``distinct_pairs=False`` every review counts (``rating_evolution_all_reviews``).
     """
+    if not distinct_pairs:
+        return rating_evolution_all_reviews(reviews, asin)
     pairs = _for_asin(reviews, asin).select("asin", "review_date", "rating").distinct()
     w = (
         Window.partitionBy("asin")
