@@ -248,15 +248,16 @@ def product_category_closure(links: DataFrame, categories: DataFrame) -> DataFra
 def positive_helpfulness(reviews: DataFrame, rating_above: int = 3) -> DataFrame:
     """Per product, the mean raw helpful count of its reviews rated above 3.
 
-    Columns: asin, n_reviews, sum_helpful, avg_helpful (exact mean of the
-    non-NULL helpful counts, as a double).
+    Columns: asin, n_reviews, sum_helpful (0 when every count is NULL),
+    avg_helpful (exact mean of the non-NULL helpful counts, as a double; NULL
+    when every count is NULL).
     """
     return (
         reviews.where((F.col("rating") > rating_above) & F.col("asin").isNotNull())
         .groupBy("asin")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
-            F.sum("helpful").cast("long").alias("sum_helpful"),
+            F.coalesce(F.sum("helpful"), F.lit(0)).cast("long").alias("sum_helpful"),
             F.count("helpful").alias("_n_helpful"),
         )
         .select(

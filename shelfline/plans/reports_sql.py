@@ -94,7 +94,7 @@ SELECT asin, category_id, count(*) AS routes FROM walk GROUP BY asin, category_i
 """
 
 POSITIVE_HELPFULNESS_SQL = """
-SELECT asin, count(*) AS n_reviews, sum(helpful)::BIGINT AS sum_helpful,
+SELECT asin, count(*) AS n_reviews, coalesce(sum(helpful), 0)::BIGINT AS sum_helpful,
   sum(helpful)::DOUBLE / count(helpful) AS avg_helpful
 FROM reviews WHERE rating > 3 AND asin IS NOT NULL GROUP BY asin
 """
