@@ -188,22 +188,22 @@ def _path_nodes(text: Column) -> Column:
     )
 
 
-def path_lines(keyed_lines: DataFrame) -> DataFrame:
+def path_lines(lines: DataFrame, kept: DataFrame) -> DataFrame:
     """One row per category path line of a kept record.
 
-    Takes lines with their record keys (``with_record_keys``).  Columns:
-    line_id, record_line_id, asin, path_pos (1-based among the record's path
-    lines, empty ones included), nodes (array of (id, name)), prev_last_id
-    (last node of the latest earlier non-empty path line of the same record,
-    or NULL).  Path lines are shuffled by record for the two positions; a
-    record's path lines are few, so each window partition stays small.
+    Columns: line_id, record_line_id, asin, path_pos (1-based among the
+    record's path lines, empty ones included), nodes (array of (id, name)),
+    prev_last_id (last node of the latest earlier non-empty path line of the
+    same record, or NULL).  Path lines are shuffled by record once: the join
+    with the kept records and the per-record window share that partitioning.
+    A record's path lines are few, so each window partition stays small.
     """
-    raw = keyed_lines.where(_is(d.KIND_PATH) & ~F.col("discontinued")).select(
-        "line_id", "record_line_id", "asin", _path_nodes(F.col("text")).alias("nodes")
+    raw = lines.where(_is(d.KIND_PATH)).select(
+        "line_id", "record_line_id", _path_nodes(F.col("text")).alias("nodes")
     )
     in_record = Window.partitionBy("record_line_id").orderBy("line_id")
     last_id = F.when(F.size("nodes") > 0, F.element_at("nodes", -1)["id"])
-    return raw.select(
+    return raw.join(kept.select("record_line_id", "asin"), "record_line_id").select(
         "line_id",
         "record_line_id",
         "asin",
@@ -363,7 +363,7 @@ class ParsedDump:
         return review_lines(self.keyed_lines())
 
     def paths(self) -> DataFrame:
-        return path_lines(self.keyed_lines())
+        return path_lines(self.lines, self.kept)
 
     def nodes(self, *, chain_paths: bool = True) -> DataFrame:
         return category_nodes(self.paths(), chain_paths=chain_paths)
