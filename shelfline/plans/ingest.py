@@ -330,11 +330,23 @@ class ParsedDump:
         self._keyed: DataFrame | None = None
 
     def persist(self) -> "ParsedDump":
-        """Keep the labelled lines (with their record keys) and the record summary."""
+        """Keep the labelled lines (with their record keys) and the record summary.
+
+        The record keys are computed from two branches over the lines; the
+        lines are cached while the keyed lines are materialised, so the
+        dump is scanned, shuffled and decoded once, then only the keyed copy
+        is kept.
+        """
         from pyspark import StorageLevel
 
-        self._keyed = self.keyed_lines().persist(StorageLevel.MEMORY_AND_DISK)
-        self.lines = self._keyed
+        base = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
+        keyed = with_record_keys(base, self.bucket_width).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        keyed.count()
+        base.unpersist()
+        self._keyed = keyed
+        self.lines = keyed
         self._summary = self.summary.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
