@@ -57,8 +57,6 @@ def bucket_of(order_col: str, width: int) -> Column:
     return F.coalesce(F.floor(F.col(order_col) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
 
 
-_bucket = bucket_of
-
 
 def fill_forward(
     df: DataFrame,
@@ -75,7 +73,7 @@ def fill_forward(
     before it.  ``order_col`` must be a unique integral key.  NULL when no
     earlier row has a value.
     """
-    tmp = df.withColumn("_ff_b", _bucket(order_col, bucket_width)).withColumn(
+    tmp = df.withColumn("_ff_b", bucket_of(order_col, bucket_width)).withColumn(
         "_ff_v", value
     )
     tails = tmp.groupBy("_ff_b").agg(
@@ -118,7 +116,7 @@ def number_rows(
     ``order_col`` must be a unique integral key; the numbering is consecutive
     and independent of how the input is split.
     """
-    tmp = df.withColumn("_nr_b", _bucket(order_col, bucket_width))
+    tmp = df.withColumn("_nr_b", bucket_of(order_col, bucket_width))
     offsets = (
         tmp.groupBy("_nr_b")
         .agg(F.count(F.lit(1)).alias("_nr_n"))

@@ -5,9 +5,12 @@ Everything here works on the labelled lines of ``sources.dump``:
 - one ``groupBy(record_line_id)`` turns a record's lines into its attributes
   and counters (``record_summary``); partial aggregation collapses a record's
   lines before the shuffle, because consecutive lines share a task;
-- review, path and similar-list lines are expanded line by line and joined to
-  the kept records for their ASIN, so no record is ever held as one array
-  except where a nested output is asked for (``nested_records``).
+- review lines learn their record's ASIN from a window over (line bucket,
+  record) on the partitioning the record assignment already has
+  (``with_record_keys``), so they are never shuffled by record;
+- path and similar-list lines are expanded line by line and joined to the
+  kept records; no record is ever held as one array except where a nested
+  output is asked for (``nested_records``).
 
 Label rules: when a label repeats in a record its last line wins; a missing
 label gives NULL.  Sales rank is an integer only when it is all ASCII digits.
