@@ -2,9 +2,10 @@
 
 Each micro-batch holds whole dump files (a record never spans files).  The
 batch is parsed with the same code as a full load, validated, and its parsed
-parts (kept records, review lines, category path lines) are stored under
-``<state>/stage/<part>/batch_id=<n>``, overwriting on replay, so a restarted
-query neither loses nor repeats lines.  The catalog is then rebuilt from all
+parts (kept records, review lines, category path lines) are stored once per
+attempt under ``<state>/stage/<part>/batch_id=<n>/attempt=<id>``; readers take
+one complete attempt per batch, so a restarted query neither loses nor
+repeats lines.  The catalog is then rebuilt from all
 staged parts and committed: first-record-wins choices and ids follow dump
 order (``record_line_id``, ``line_id``), not arrival order, and a similar
 edge whose target arrives in a later file appears as soon as that file has
@@ -27,6 +28,7 @@ from shelfline.plans.normalize import build_catalog
 from shelfline.plans.pipeline import _reject_bad_records, _stage_checked
 from shelfline.schema import CATALOG_TABLES
 from shelfline.sources.dump import LATIN1
+from shelfline.streaming.maintained import attempt_path, read_attempts
 
 META_LINES_SCHEMA = StructType(
     [
@@ -57,9 +59,12 @@ class StagedDump(ParsedDump):
         self.lines = None
         self._summary = None
         self._keyed = None
-        parts = {
-            p: spark.read.parquet(f"{state_root}/stage/{p}").drop("batch_id") for p in PARTS
-        }
+        parts = {}
+        for p in PARTS:
+            part = read_attempts(spark, f"{state_root}/stage/{p}", "batch_id")
+            if part is None:
+                raise ValueError(f"no dump batch has been staged under {state_root}")
+            parts[p] = part.drop("batch_id")
         self._kept, self._reviews, self._paths = parts["kept"], parts["reviews"], parts["paths"]
 
     @property
@@ -82,8 +87,8 @@ def _stage_batch(
             _reject_bad_records(dump)
             parts = {"kept": dump.kept, "reviews": dump.reviews(), "paths": dump.paths()}
             for name, df in parts.items():
-                df.write.mode("overwrite").parquet(
-                    f"{state_root}/stage/{name}/batch_id={batch_id}"
+                df.write.mode("errorifexists").parquet(
+                    attempt_path(f"{state_root}/stage/{name}", "batch_id", batch_id)
                 )
         finally:
             dump.unpersist()

@@ -94,3 +94,28 @@ def test_dump_stream_matches_full_load_with_late_targets(spark, scratch):
 
     edges = store.read_catalog(spark, os.path.join(scratch, "catalog"))["product_similar"]
     assert {("005", "004"), ("004", "005")} <= {tuple(r) for r in edges.collect()}
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from shelfline.streaming import maintained
+
+    root = data_dir("sf0.001")
+    reviews = jobs.read_table(spark, root, "reviews")
+    source = os.path.join(scratch, "src")
+    state = os.path.join(scratch, "state")
+    glob = os.path.join(source, "*", "*.parquet")
+    _write_chunks(reviews, source, [0, 1])
+    stream_reviews.maintain_product_measures(stream_reviews.review_stream(spark, glob), state)
+    before = spark_rows(stream_reviews.product_measures(spark, state))[1]
+    assert maintained.compact(spark, f"{state}/product_measures", ["asin"]) is not None
+    assert diff(spark_rows(stream_reviews.product_measures(spark, state))[1], before) is None
+    _write_chunks(reviews, source, [2, 3])
+    stream_reviews.maintain_product_measures(stream_reviews.review_stream(spark, glob), state)
+    expected = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(F.col("rating") <= 2).alias("n_low_ratings"),
+        F.avg("rating").alias("avg_rating"),
+    )
+    assert diff(spark_rows(stream_reviews.product_measures(spark, state))[1], spark_rows(expected)[1]) is None
+    maintained.compact(spark, f"{state}/product_measures", ["asin"])
+    assert diff(spark_rows(stream_reviews.product_measures(spark, state))[1], spark_rows(expected)[1]) is None
