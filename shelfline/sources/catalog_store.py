@@ -245,3 +245,16 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
         .csv(path)
     )
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def register_views(tables: dict[str, DataFrame], prefix: str = "") -> list[str]:
+    """Register each table as a temporary view (``prefix`` + table name) for SQL.
+
+    Returns the view names; ``spark.sql`` queries over them plan exactly like
+    the DataFrame jobs.
+    """
+    names = []
+    for name, df in tables.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names

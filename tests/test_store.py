@@ -97,3 +97,19 @@ def test_csv_minimal_quoting_round_trip(spark, scratch):
         ("2", "A1", "  padded\t", "Music", ""),
         ("3", "A2", "two\r\nlines", "", "0"),
     ]
+
+
+def test_catalog_views_answer_sql(spark, scratch):
+    from compare import diff, spark_rows
+    from shelfline.plans import reports
+
+    root = os.path.join(scratch, "cat")
+    store.write_catalog(_tables(spark), root)
+    cat = store.read_catalog(spark, root)
+    assert store.register_views(cat) == list(cat)
+    by_sql = spark.sql(
+        "SELECT group_name, asin, title, salesrank FROM ("
+        " SELECT *, row_number() OVER (PARTITION BY group_name ORDER BY salesrank, asin) AS pos"
+        " FROM products WHERE salesrank > 0) WHERE pos <= 10"
+    )
+    assert diff(spark_rows(by_sql)[1], spark_rows(reports.top_sellers_by_group(cat["products"]))[1]) is None
