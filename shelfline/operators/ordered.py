@@ -34,17 +34,34 @@ MAX_BUCKET_WIDTH = 1 << 22
 BUCKETS_PER_CORE = 4
 
 
-def choose_bucket_width(df: DataFrame, order_col: str) -> int:
-    """A bucket width that gives every core a few buckets of ``df``'s key span.
+# Lines one shuffle partition of the bucketed data should hold at most.
+LINES_PER_PARTITION = 1 << 20
+
 
-    Reads only the minimum and maximum of the key (Parquet statistics).
+def choose_bucket_layout(df: DataFrame, order_col: str) -> tuple[int, int]:
+    """Bucket width and shuffle partition count for ``df`` ordered by ``order_col``.
+
+    The width gives every core a few buckets of the key span, within
+    [MIN_BUCKET_WIDTH, MAX_BUCKET_WIDTH].  The partition count gives about
+    LINES_PER_PARTITION rows per task (at least one task per core) but never
+    more partitions than buckets, so tasks stay bounded whatever the
+    session's default shuffle partition count is.  One small aggregate
+    (minimum, maximum and count of the key) is read.
     """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return MIN_BUCKET_WIDTH
+    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if lo is None:
+        return MIN_BUCKET_WIDTH, cores
     width = -(-(hi - lo + 1) // (cores * BUCKETS_PER_CORE))
-    return int(min(MAX_BUCKET_WIDTH, max(MIN_BUCKET_WIDTH, width)))
+    width = int(min(MAX_BUCKET_WIDTH, max(MIN_BUCKET_WIDTH, width)))
+    buckets = hi // width - lo // width + 1
+    partitions = min(buckets, max(cores, -(-n // LINES_PER_PARTITION)))
+    return width, int(partitions)
+
+
+def choose_bucket_width(df: DataFrame, order_col: str) -> int:
+    """The bucket width of ``choose_bucket_layout``."""
+    return choose_bucket_layout(df, order_col)[0]
 
 
 def bucket_of(order_col: str, width: int) -> Column:

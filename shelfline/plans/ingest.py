@@ -29,7 +29,7 @@ from shelfline.functions.text import (
     strip_ws,
     token,
 )
-from shelfline.operators.ordered import bucket_of, choose_bucket_width, number_rows
+from shelfline.operators.ordered import bucket_of, choose_bucket_layout, number_rows
 from shelfline.sources import dump as d
 
 REVIEW_STRUCT = (
@@ -312,8 +312,9 @@ class ParsedDump:
     """The dump's lines labelled and assigned to records, with derived parts.
 
     Building one is lazy apart from one small aggregate: without an explicit
-    ``bucket_width`` the width of the ordered buckets is chosen from the span
-    of ``line_id`` and the cluster's parallelism.  ``persist()`` keeps the
+    ``bucket_width`` the width of the ordered buckets and the partition count
+    of their shuffle are chosen from the span and count of ``line_id`` and the
+    cluster's parallelism.  ``persist()`` keeps the
     labelled lines for jobs that read them several times (a full load reads
     them five times).
     """
@@ -325,10 +326,13 @@ class ParsedDump:
         *,
         bucket_width: int | None = None,
     ) -> None:
+        partitions = None
         if bucket_width is None:
-            bucket_width = choose_bucket_width(meta_lines, "line_id")
+            bucket_width, partitions = choose_bucket_layout(meta_lines, "line_id")
         self.bucket_width = bucket_width
-        self.lines = d.record_lines(meta_lines, encoding, bucket_width=bucket_width)
+        self.lines = d.record_lines(
+            meta_lines, encoding, bucket_width=bucket_width, partitions=partitions
+        )
         self._summary: DataFrame | None = None
         self._keyed: DataFrame | None = None
 

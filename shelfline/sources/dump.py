@@ -63,7 +63,11 @@ def line_kind(text: Column) -> Column:
 
 
 def decode_lines(
-    meta_lines: DataFrame, encoding: str = LATIN1, *, bucket_width: int | None = None
+    meta_lines: DataFrame,
+    encoding: str = LATIN1,
+    *,
+    bucket_width: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Decode and strip every line and label it.
 
@@ -75,13 +79,15 @@ def decode_lines(
     With ``bucket_width`` the raw lines are first hash-partitioned by their
     ``line_id`` bucket: that is the shuffle the record assignment needs anyway,
     and decoding after it spreads the text work over all tasks even when the
-    dump arrives as a few large files.
+    dump arrives as a few large files.  ``partitions`` sets the number of
+    shuffle partitions (default: the session's).
     """
     raw = meta_lines.select(
         F.col("line_id").cast("long").alias("line_id"), "file_name", "line"
     )
     if bucket_width is not None:
-        raw = raw.repartition(bucket_of("line_id", bucket_width))
+        bucket = bucket_of("line_id", bucket_width)
+        raw = raw.repartition(partitions, bucket) if partitions else raw.repartition(bucket)
     text = strip_ws(F.decode(F.col("line"), encoding))
     labelled = raw.select("line_id", "file_name", text.alias("text")).withColumn(
         "kind", line_kind(F.col("text"))
@@ -115,10 +121,11 @@ def record_lines(
     encoding: str = LATIN1,
     *,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Lines that belong to a record: ``record_line_id, line_id, file_name, text, kind, toks``."""
     return assign_records(
-        decode_lines(meta_lines, encoding, bucket_width=bucket_width),
+        decode_lines(meta_lines, encoding, bucket_width=bucket_width, partitions=partitions),
         bucket_width=bucket_width,
     )
 
