@@ -420,3 +420,9 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
     return trends.category_product_counts(
         read_table(spark, root, "product_categories"), read_table(spark, root, "categories")
     )
+
+
+def load_catalog_from_text(spark: SparkSession, dump_path: str, out: str | None = None) -> DataFrame:
+    """Full-refresh load straight from raw dump text files; rows per table."""
+    target = _output(spark, out, "catalog")
+    return pipeline.load_catalog_from_text(spark, dump_path, target)

@@ -179,3 +179,28 @@ def read_dump_files(spark, path: str) -> DataFrame:
         (F.col("_file_off") + pos + 1).cast("long").alias("line_no"),
         "line",
     )
+
+
+def write_dump_files(meta_lines: DataFrame, folder: str) -> list[str]:
+    """Write a line table back out as dump text files, one folder per dump file.
+
+    Each dump file becomes ``<folder>/<file_name>/part-*.txt`` holding its
+    lines in line order with their original bytes, each ended by ``\\n``.
+    Returns the folder names.  Files are written one after another, so the
+    only value gathered on the driver is the list of file names.
+    """
+    names = [
+        r.file_name
+        for r in meta_lines.select("file_name").distinct().orderBy("file_name").collect()
+    ]
+    for name in names:
+        (
+            meta_lines.where(F.col("file_name") == name)
+            .orderBy("line_id")
+            .select(F.col("line").cast("string").alias("value"))
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .option("lineSep", "\n")
+            .text(f"{folder}/{name}")
+        )
+    return names

@@ -34,3 +34,23 @@ def test_text_files_round_trip(spark, scratch, crlf, gz):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_id, r.file_name, r.line_no, bytes(r.line)) for r in got) == expected
+
+
+def test_load_from_text_equals_load_from_lines(spark, scratch):
+    from compare import data_dir
+    from shelfline import jobs
+    from shelfline.plans.pipeline import load_catalog, load_catalog_from_text
+    from shelfline.sources.dump import write_dump_files
+
+    lines = jobs.read_table(spark, data_dir("sf0.001"), "meta_lines")
+    folder = os.path.join(scratch, "text")
+    write_dump_files(lines, folder)
+    from_text = load_catalog_from_text(spark, os.path.join(folder, "*", "*.txt"), os.path.join(scratch, "a"))
+    from_lines = load_catalog(lines, os.path.join(scratch, "b"))
+    assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_lines.collect()))
+    from shelfline.sources import catalog_store as store
+
+    a = store.read_catalog(spark, os.path.join(scratch, "a"))
+    b = store.read_catalog(spark, os.path.join(scratch, "b"))
+    for name in a:
+        assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect())), name
