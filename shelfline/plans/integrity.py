@@ -178,3 +178,20 @@ def row_counts(cat: Catalog, names: list[str] | None = None) -> DataFrame:
         for n in names
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def delete_cascade(
+    cat: Catalog, asins: DataFrame | None = None, category_ids: DataFrame | None = None
+) -> Catalog:
+    """Delete products (``asin`` column) and/or categories (``category_id``) with dependents.
+
+    Products go with their reviews, links and edges in both directions;
+    categories go with their subtrees and links.  Either argument may be
+    omitted.
+    """
+    out = dict(cat)
+    if asins is not None:
+        out = delete_products_cascade(out, asins)
+    if category_ids is not None:
+        out = delete_categories_cascade(out, category_ids)
+    return out

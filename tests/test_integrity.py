@@ -56,3 +56,15 @@ def test_each_kind_of_violation_is_counted(spark):
         ("reviews", "pk"): 1,
         ("reviews", "len_customer_id"): 1,
     }
+
+
+def test_combined_delete(spark):
+    cat = _catalog(spark)
+    after = integrity.delete_cascade(
+        cat,
+        asins=spark.createDataFrame([("003",)], "asin string"),
+        category_ids=spark.createDataFrame([(5,)], "category_id int"),
+    )
+    assert sorted(r.asin for r in after["products"].collect()) == ["001", "002"]
+    assert sorted(r.category_id for r in after["categories"].collect()) == [1, 2, 3, 4]
+    assert set(_violations(after).values()) == {0}
