@@ -13,9 +13,13 @@ from shelfline.plans import reports
 from shelfline.plans.ingest import ParsedDump
 
 
-@pytest.fixture(scope="module", params=["lf", "crlf"])
+@pytest.fixture(scope="module", params=["lf", "crlf", "no_preamble"])
 def catalog(request, spark):
-    ml = meta_lines(spark, ("dump-0.txt", EDGE_DUMP), crlf=request.param == "crlf")
+    text = EDGE_DUMP
+    if request.param == "no_preamble":
+        text = EDGE_DUMP.split("\n", 2)[2]
+        assert text.startswith("Id:")
+    ml = meta_lines(spark, ("dump-0.txt", text), crlf=request.param == "crlf")
     dump = ParsedDump(ml, bucket_width=8)
     return dump, norm.build_catalog(dump)
 
