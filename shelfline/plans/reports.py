@@ -48,30 +48,32 @@ def extreme_reviews(reviews: DataFrame, asin: str | None = None, k: int = 5) ->
     ``side`` is 'top' (rating descending, NULL first) or 'bottom' (rating
     ascending, NULL last); within a rating, helpful descending (NULL first),
     then review_id.  A review may appear on both sides.
+
+    Reviews are scanned once: each row is paired with both sides, each side's
+    rating order is written as two ascending sort keys, and one
+    ``row_number`` over (asin, side) ranks both lists, keeping Spark's partial
+    top-k before the shuffle.
     """
     base = _for_asin(reviews, asin).select(*REVIEW_COLUMNS)
-    top = _top_k(
-        base,
-        ["asin"],
+    sides = base.withColumn("side", F.explode(F.array(F.lit("top"), F.lit("bottom"))))
+    top = F.col("side") == "top"
+    rating = F.col("rating").cast("long")
+    # Top: NULL ratings first, then higher ratings; bottom: lower ratings
+    # first, NULL ratings last.
+    null_key = F.when(top, rating.isNotNull()).otherwise(rating.isNull())
+    rating_key = F.when(top, -rating).otherwise(rating)
+    ranked = _top_k(
+        sides,
+        ["asin", "side"],
         [
-            F.col("rating").desc_nulls_first(),
+            null_key.asc(),
+            rating_key.asc(),
             F.col("helpful").desc_nulls_first(),
             F.col("review_id").asc(),
         ],
         k,
-    ).withColumn("side", F.lit("top"))
-    bottom = _top_k(
-        base,
-        ["asin"],
-        [
-            F.col("rating").asc_nulls_last(),
-            F.col("helpful").desc_nulls_first(),
-            F.col("review_id").asc(),
-        ],
-        k,
-    ).withColumn("side", F.lit("bottom"))
-    cols = REVIEW_COLUMNS + ["side", F.col("pos").cast("int").alias("pos")]
-    return top.select(*cols).unionByName(bottom.select(*cols))
+    )
+    return ranked.select(*REVIEW_COLUMNS, "side", F.col("pos").cast("int").alias("pos"))
 
 
 def better_selling_similar(
