@@ -51,12 +51,15 @@ def _pk(cols: list[str]) -> Column:
 
 
 def _fk(df: DataFrame, col: str, ref: DataFrame, ref_col: str, table: str, rule: str) -> DataFrame:
-    """Non-NULL values of ``df.col`` with no match in ``ref.ref_col``."""
-    keys = ref.select(F.col(ref_col).alias(col)).distinct()
+    """Non-NULL values of ``df.col`` with no match in ``ref.ref_col``.
+
+    The referenced keys always get the same name, so every check against the
+    same table plans the same key set and Spark computes it once.
+    """
+    keys = ref.select(F.col(ref_col).alias("_ref_key")).distinct()
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_value"))
     return (
-        df.where(F.col(col).isNotNull())
-        .select(col)
-        .join(keys, col, "left_anti")
+        values.join(keys, values["_value"] == keys["_ref_key"], "left_anti")
         .agg(F.count(F.lit(1)).alias("n_violations"))
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "n_violations")
     )
