@@ -1,18 +1,19 @@
 """Toxicity of texts by a support vector machine over a string kernel.
 
 Insults are disguised by extra characters, gaps and marks.  A subsequence
-kernel sees through this: two words are alike if they share letters in the same
-order, and each letter in between only weakens the likeness.
+kernel sees through this: a word is like an insult if it has its letters in the
+same order, and each letter in between only weakens the likeness.
 
 A kernel machine would compare every sentence with every training sentence.
-Nyström's method compares it with a few landmarks instead: words that occur
-much more often in toxic training documents.  A sentence's likeness to a
+Nyström's method compares it with a few landmarks instead: words, and stems that
+insults are inflected from, that are much more frequent in toxic training
+documents.  A sentence's likeness to a
 landmark is that of its best word, the likenesses become a plain vector, and a
 linear machine separates these vectors.
 
 Labels exist for documents, not sentences.  Every sentence of a clean document
-is clean; of a toxic one, the sentence that looks most toxic stands for it, and
-is chosen anew after each fit.  A document scores as its worst sentence.
+is a clean example; of a toxic one, each sentence with a word like a landmark is
+a toxic example.  A document scores as its worst sentence.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ class Likeness(dict):
     def __init__(self, landmarks: list[str]):
         super().__init__()
         self.codes = letters(landmarks)
-        self.own = np.sqrt(subsequence_kernel(self.codes, self.codes))
+        self.own = subsequence_kernel(self.codes, self.codes)
         self.chars = [set(x) for x in landmarks]
 
     @staticmethod
@@ -101,7 +102,7 @@ class Likeness(dict):
             for part in self.parts(raw):
                 chars = set(part)
                 for k, wanted in enumerate(self.chars):
-                    if len(wanted - chars) <= 1:
+                    if len(wanted - chars) <= len(wanted) // 6:
                         texts.append(part)
                         owners.append(raw)
                         marks.append(k)
@@ -109,8 +110,7 @@ class Likeness(dict):
             some = slice(at, at + 4096)
             codes, which = letters(texts[some]), np.array(marks[some])
             both = subsequence_kernel(codes, self.codes[which])
-            own = np.sqrt(subsequence_kernel(codes, codes))
-            likeness = both / np.maximum(own * self.own[which], 1e-9)
+            likeness = np.minimum(both / np.maximum(self.own[which], 1e-9), 1)
             for k in np.flatnonzero(likeness >= LEAST):
                 found = self[owners[at + k]]
                 found[marks[at + k]] = max(found.get(marks[at + k], 0.0), float(likeness[k]))
@@ -190,7 +190,7 @@ def _calibrated(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 12_000, n_landmarks: int = 24
+    docs: DataFrame, labels: DataFrame, max_labels: int = 5_000, n_landmarks: int = 32
 ) -> ToxicityModel:
     """Learn from documents that ``labels`` (doc_id, toxic) marks.
 
@@ -207,9 +207,13 @@ def fit_toxicity(
     chosen = marked.where("toxic = 1").limit(max_labels).union(marked.where("toxic = 0").limit(max_labels))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", ""))
+    # Whole words, and their first letters as stems.
+    stems = F.transform(F.sequence(F.lit(LETTERS + 1), F.lit(7)), lambda k: F.substring("word", 1, k))
     known = (
-        texts.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word"))
+        texts.select("doc_id", "toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word"))
         .where(F.length("word").between(LETTERS + 1, LONGEST))
+        .select("doc_id", "toxic", F.explode(F.array_append(stems, F.col("word"))).alias("word"))
+        .distinct()
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     )
@@ -220,8 +224,13 @@ def fit_toxicity(
         return nothing
     often = (F.col("bad") + 0.5) / n_bad
     rise = F.log(often / ((F.col("n") - F.col("bad") + 0.5) / n_good))
-    top = known.where("bad > 1").orderBy((often * rise).desc(), "word").limit(n_landmarks).collect()
-    landmarks = [r.word for r in top]
+    top = known.where((F.col("bad") >= max(3, n_bad / 100)) & (rise > 2)).orderBy(
+        (often * rise).desc(), F.length("word").desc(), "word"
+    ).limit(40 * n_landmarks).collect()
+    landmarks: list[str] = []
+    for word in (r.word for r in top):
+        if not any(word.startswith(x) or x.startswith(word) for x in landmarks) and len(landmarks) < n_landmarks:
+            landmarks.append(word)
     if not landmarks:
         return nothing
     n = len(landmarks)
@@ -247,11 +256,9 @@ def fit_toxicity(
     values, vectors_ = np.linalg.eigh((among + among.T) / 2)
     nystroem = vectors_ / np.sqrt(np.maximum(values, 0.05)) @ vectors_.T
     clean = np.concatenate([s for s, bad in zip(sentences, toxic) if not bad]) @ nystroem
-    weights = np.ones(n)
-    for _ in range(3):
-        worst = np.stack([s[(s @ weights).argmax()] for s, bad in zip(sentences, toxic) if bad]) @ nystroem
-        w, bias = _svm(np.concatenate([worst, clean]), np.r_[np.ones(len(worst)), -np.ones(len(clean))])
-        weights = nystroem @ w
+    suspect = np.concatenate([s[s.any(axis=1)] for s, bad in zip(sentences, toxic) if bad]) @ nystroem
+    w, bias = _svm(np.concatenate([suspect, clean]), np.r_[np.ones(len(suspect)), -np.ones(len(clean))])
+    weights = nystroem @ w
     margins = np.array([max((s @ weights).max(), 0.0) for s in sentences]) + bias
     return ToxicityModel(landmarks, weights, bias, *_calibrated(margins, toxic))
 
