@@ -3,7 +3,8 @@
 Shingles and seeds outnumber documents a hundredfold, and one Spark row for
 each would multiply the size of a shuffle.  Instead a task gathers the keys of
 many owners, sorts them into key ranges (buckets), and emits one row per bucket
-with the keys, owners and positions as binary columns: 12 to 16 bytes a key.
+with the keys, owners and positions as binary columns.  Keys are sorted, and a
+row holds 6 bytes for the distance of a key to the one before it.
 """
 
 from __future__ import annotations
@@ -28,23 +29,41 @@ def n_buckets(n_keys: int) -> int:
     return n_keys // KEYS_PER_BUCKET + 1
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Numbers in 2 bytes each if all fit, else in 4."""
+    return values.astype("<u2" if values.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _wide(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int64) if raw else np.zeros(n, np.int64)
+
+
+def _keys(raw: bytes) -> np.ndarray:
+    steps = np.zeros((1 + (len(raw) - 8) // 6, 8), np.uint8)
+    steps[0] = np.frombuffer(raw[:8], np.uint8)
+    steps[1:, :6] = np.frombuffer(raw[8:], np.uint8).reshape(-1, 6)
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _rows(gathered: list[Owned], buckets: int) -> pa.RecordBatch:
     keys = np.concatenate([k for _, k, _ in gathered])
     places = np.concatenate([p for _, _, p in gathered]).astype(np.int32)
     which = np.repeat(np.arange(len(gathered), dtype=np.int32), [len(k) for _, k, _ in gathered])
     owners = np.array([o for o, _, _ in gathered], np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys, places, which = keys[order], places[order], which[order]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    bucket, keys, places, which = bucket[order], keys[order], places[order], which[order]
-    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    steps = np.diff(keys, prepend=keys[:1])
+    starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (steps[1:] >= 1 << 48)])
+    short = steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
     out: dict[str, list] = {"bucket": [], "owners": [], "which": [], "keys": [], "places": []}
     for a, b in zip(starts, np.r_[starts[1:], len(keys)]):
         used, local = np.unique(which[a:b], return_inverse=True)
         out["bucket"].append(int(bucket[a]))
         out["owners"].append(owners[used].tobytes())
-        out["which"].append(local.astype(np.int32).tobytes())
-        out["keys"].append(keys[a:b].tobytes())
-        out["places"].append(places[a:b].tobytes() if places[a:b].any() else b"")
+        out["which"].append(_narrow(local))
+        out["keys"].append(keys[a].tobytes() + short[a + 1 : b].tobytes())
+        out["places"].append(_narrow(places[a:b]) if places[a:b].any() else b"")
     kinds = [pa.int32(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays(
         [pa.array(v, t) for v, t in zip(out.values(), kinds)], list(out)
@@ -73,17 +92,10 @@ def bucketed(
 
 def opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(keys, owners, places) of the rows of one bucket."""
-    keys = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]])
-    owners = np.concatenate(
-        [
-            np.frombuffer(o, np.int64)[np.frombuffer(w, np.int32)]
-            for o, w in zip(rows["owners"], rows["which"])
-        ]
-    )
-    places = np.concatenate(
-        [
-            np.frombuffer(p, np.int32) if p else np.zeros(len(k) // 8, np.int32)
-            for p, k in zip(rows["places"], rows["keys"])
-        ]
-    )
-    return keys, owners, places
+    keys = [_keys(x) for x in rows["keys"]]
+    owners = [
+        np.frombuffer(o, np.int64)[_wide(w, len(k))]
+        for o, w, k in zip(rows["owners"], rows["which"], keys)
+    ]
+    places = [_wide(p, len(k)) for p, k in zip(rows["places"], keys)]
+    return tuple(map(np.concatenate, (keys, owners, places)))

@@ -55,6 +55,16 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(signed([(int(mixed.sum(dtype=np.uint64)) * 0x9E3779B97F4A7C15 + len(shingles)) % 2**64])[0])
 
 
+def by_rarity(shingles: np.ndarray, n_sets: np.ndarray) -> np.ndarray:
+    """Shingles as numbers in order of how many sets have them, rarest first.
+
+    The highest bits hold the number of sets on a logarithmic scale, the other
+    56 the shingle's own hash.
+    """
+    rank = np.minimum(np.log2(n_sets) * 4, 127).astype(np.uint64)
+    return ((rank << np.uint64(56)) | (shingles >> np.uint64(8))).view(np.int64)
+
+
 def document_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles and set_id (NULL for an empty set) of each row."""
 
@@ -103,27 +113,25 @@ def linkable_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
         _, which, times = np.unique(keys, return_inverse=True, return_counts=True)
         times = times[which]
         more = times > 1
-        return pd.DataFrame(
-            {"shingle": keys[more].view(np.int64), "set_id": owners[more], "n_sets": times[more]}
-        )
+        return pd.DataFrame({"set_id": owners[more], "shingle": by_rarity(keys[more], times[more])})
 
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shared = (
         bucketed(docs.select(F.col("text").cast("binary")), owned, n_buckets(total))
         .groupBy("bucket")
-        .applyInPandas(repeated, "shingle long, set_id long, n_sets long")
+        .applyInPandas(repeated, "set_id long, shingle long")
     )
     sizes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("n_shingles").alias("n"))
     needed = F.ceil(F.col("n") * percent / 100)
     return (
         shared.groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("_shared"))
+        .agg(F.sort_array(F.collect_list("shingle")).alias("_shared"))
         .join(sizes, "set_id")
         .where(F.size("_shared") >= needed)
         .select(
             "set_id",
             "n",
-            F.col("_shared.shingle").alias("shared"),
+            F.col("_shared").alias("shared"),
             (F.size("_shared") - needed + 1).cast("int").alias("n_prefix"),
         )
     )

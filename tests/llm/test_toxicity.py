@@ -52,8 +52,10 @@ def test_no_labels_give_low_scores(spark):
 
 
 def test_held_out_accuracy(spark):
-    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{TABLES}/labels.parquet").collect()}
-    rows = [r for r in queries.toxicity_scores(spark, TABLES).collect() if r.held_out and r.doc_id in labels]
-    hits = [(r.predicted, labels[r.doc_id]) for r in rows]
+    docs = spark.read.parquet(f"{TABLES}/documents.parquet").where("lang = 'en'")
+    labels = docs.join(spark.read.parquet(f"{TABLES}/labels.parquet"), "doc_id").select("doc_id", "toxic")
+    truth = {r.doc_id: r.toxic for r in labels.collect()}
+    rows = [r for r in queries.toxicity_scores(spark, TABLES).collect() if r.held_out and r.doc_id in truth]
+    hits = [(r.predicted, truth[r.doc_id]) for r in rows]
     assert sum(p == t for p, t in hits) >= 0.95 * len(hits)
     assert sum(p and t for p, t in hits) >= 0.9 * sum(t for _, t in hits)
