@@ -5,8 +5,8 @@ of depth 2^k+1 .. 2^(k+1) are exactly the pairs of depth 2^k joined with
 ``pairs_k`` (a path of length d > 2^k splits uniquely into a first leg of
 length 2^k and a rest), so each round adds only new pairs, with no duplicate
 routes to remove, and a forest of depth D needs about log2(D) rounds.  Each
-round's result is checkpointed to the session's shared checkpoint folder when
-one is set, so the plan does not grow with the number of rounds.
+round's result is checkpointed to the session's shared checkpoint folder, so
+the plan does not grow with the number of rounds.
 """
 
 from __future__ import annotations
@@ -14,20 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import checkpoint_root
+
 # Rounds allowed; 2^MAX_ROUNDS levels exceeds any real hierarchy.
 MAX_ROUNDS = 30
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        from shelfline.session import checkpoint_root
-
-        checkpoint_root(spark)
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def ancestor_pairs(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:

@@ -114,13 +114,13 @@ def merge_dump(meta_lines: DataFrame, root: str, *, encoding: str = LATIN1) -> D
     is already present.  New ASINs, new category ids, every dump review and
     the distinct union of links and edges (edges whose target is a merged
     product) are added.  The merged catalog is committed as a new version
-    tagged with the dump's identity, so rerunning a merge that already
-    committed changes nothing.  Returns the merged products.
+    that lists the dumps merged so far, so rerunning a merge that already
+    committed changes nothing, also after later merges.  Returns the merged products.
     """
     spark = meta_lines.sparkSession
     token = _dump_token(meta_lines)
     latest = store.latest_commit(spark, root)
-    if latest is not None and latest.get("source") == token:
+    if latest is not None and token in latest.get("sources", []):
         current = store.read_catalog(spark, root)
         return current["products"].select(
             "product_id", "asin", "title", "group_name", "salesrank"
@@ -204,20 +204,47 @@ def report_frames(cat: dict[str, DataFrame], asin: str | None) -> dict[str, Data
     }
 
 
+# Row order of each exported report; a minus sign means largest first.
+REPORT_ORDER = {
+    "result_query1": ["-side", "pos"],
+    "result_query2": ["salesrank", "similar_asin"],
+    "result_query3": ["review_date", "rating"],
+    "result_query4": ["group_name", "salesrank", "asin"],
+    "result_query5": ["-avg_helpfulness", "asin"],
+    "result_query6": ["-avg_helpful", "category_id"],
+    "result_query7": ["group_name", "-n_reviews", "customer_id"],
+}
+
+
+def in_report_order(name: str, df: DataFrame) -> DataFrame:
+    """A small report as one sorted partition; the work before it stays parallel."""
+    order = [
+        F.desc(c[1:]) if c.startswith("-") else F.asc(c)
+        for c in REPORT_ORDER[name]
+        if c.lstrip("-") in df.columns
+    ]
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def run_reports(cat: dict[str, DataFrame], out_root: str, asin: str | None = None) -> DataFrame:
     """Export the seven reports as CSV folders ``result_query1`` .. ``result_query7``.
 
-    ``asin`` defaults to the product with the most review rows.  Reports run
+    ``asin`` defaults to the product with the most review rows; without any
+    reviews the three reports on one product are empty.  Reports run sorted and
     in order and the first failure stops the run.  Returns report, n_rows
     (data rows written, counted from the written files).
     """
     spark = cat["reviews"].sparkSession
     if asin is None:
         asin = busiest_product(cat["reviews"])
+    frames = report_frames(cat, asin or "")
+    if asin is None:  # no reviews, so no product to report on
+        for name in ("result_query1", "result_query2", "result_query3"):
+            frames[name] = frames[name].where(F.lit(False))
     written = []
-    for name, df in report_frames(cat, asin).items():
+    for name, df in frames.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        store.export_csv(df.coalesce(1), path)
+        store.export_csv(in_report_order(name, df), path)
         n = store.read_csv_strings(spark, path, df.columns).count()
         written.append((name, n))
     return spark.createDataFrame(written, "report string, n_rows bigint")

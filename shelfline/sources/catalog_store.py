@@ -7,8 +7,8 @@ Layout under a catalog root::
 
 A write puts all five tables into a fresh version folder and, only when they
 are all complete, creates the next commit file naming that folder.  The
-commit file is the completion marker: it is created with "fail if it exists"
-semantics, so two writers cannot both commit the same sequence.  Readers open
+commit file is the completion marker: it appears whole, by a rename that fails
+if the name exists, so two writers cannot both commit the same sequence.  Readers open
 the version named by the highest commit, so they see either the old or the
 new catalog, never a mix; a write that stops half way leaves an uncommitted
 version folder that no reader opens.
@@ -56,33 +56,49 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def latest_commit(spark: SparkSession, root: str) -> dict | None:
-    """The highest commit of a catalog root (``seq``, ``version``, ``source``...)."""
+def _commit_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all commit files, newest first."""
     fs, _, jvm = _fs(spark, root)
     commits = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}")
     if not fs.exists(commits):
-        return None
-    seqs = [
-        int(st.getPath().getName())
-        for st in fs.listStatus(commits)
-        if st.getPath().getName().isdigit()
-    ]
-    if not seqs:
-        return None
-    seq = max(seqs)
-    info = json.loads(_read_text(spark, f"{root}/{COMMITS}/{seq:020d}"))
-    info["seq"] = seq
-    return info
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(commits)]
+    return sorted((int(n) for n in names if n.isdigit()), reverse=True)
+
+
+def latest_commit(spark: SparkSession, root: str) -> dict | None:
+    """The highest readable commit of a catalog root (``seq``, ``version``, ``sources``...).
+
+    A commit file that is empty or broken was never completed and is skipped.
+    """
+    for seq in _commit_numbers(spark, root):
+        try:
+            info = json.loads(_read_text(spark, f"{root}/{COMMITS}/{seq:020d}"))
+        except ValueError:
+            continue
+        return info | {"seq": seq}
+    return None
 
 
 def _create_commit(spark: SparkSession, root: str, seq: int, info: dict) -> None:
+    """Write the commit under another name, then give it its number.
+
+    The rename fails if the number is taken, and a stop before it leaves a file
+    that no reader looks at.
+    """
     fs, _, jvm = _fs(spark, root)
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{seq:020d}")
-    stream = fs.create(path, False)
+    written = jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/pending-{uuid.uuid4().hex}")
+    stream = fs.create(written, False)
     try:
         stream.write(bytearray(json.dumps(info, sort_keys=True).encode("utf-8")))
     finally:
         stream.close()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{root}/{COMMITS}/{seq:020d}"))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(
+        fs.makeQualified(written), target, options
+    )
 
 
 def _write_table(name: str, df: DataFrame, path: str) -> None:
@@ -101,19 +117,24 @@ def stage_catalog(tables: dict[str, DataFrame], root: str) -> str:
     """Write the five tables into a new, not yet committed version folder.
 
     The tables are independent, so their writes are submitted as concurrent
-    Spark jobs; the version is only usable once all of them have finished.
+    Spark jobs; the version is only usable once all of them have finished, and
+    is removed if one of them fails.
     """
     missing = [n for n in CATALOG_TABLES if n not in tables]
     if missing:
         raise ValueError(f"catalog tables missing: {missing}")
     version = uuid.uuid4().hex
-    with ThreadPoolExecutor(max_workers=len(CATALOG_TABLES)) as pool:
-        futures = [
-            pool.submit(_write_table, n, tables[n], version_path(root, version, n))
-            for n in CATALOG_TABLES
-        ]
-        for f in futures:
-            f.result()
+    try:
+        with ThreadPoolExecutor(max_workers=len(CATALOG_TABLES)) as pool:
+            futures = [
+                pool.submit(_write_table, n, tables[n], version_path(root, version, n))
+                for n in CATALOG_TABLES
+            ]
+            for f in futures:
+                f.result()
+    except Exception:
+        discard_version(tables["products"].sparkSession, root, version)
+        raise
     return version
 
 
@@ -128,12 +149,19 @@ def open_version(spark: SparkSession, root: str, version: str) -> dict[str, Data
 
 
 def commit_catalog(spark: SparkSession, root: str, version: str, source: str | None = None) -> None:
-    """Make a staged version the current catalog (the completion marker)."""
-    latest = latest_commit(spark, root)
-    info = {"version": version, "source": source}
-    if latest is not None:
+    """Make a staged version the current catalog (the completion marker).
+
+    ``source`` names a dump merged into the catalog; the commit lists all dumps
+    merged since the last full load.
+    """
+    root = root.rstrip("/")
+    latest = latest_commit(spark, root) or {}
+    info = {"version": version, "sources": []}
+    if source is not None:
+        info["sources"] = [*latest.get("sources", []), source]
+    if latest:
         info["parent"] = latest["version"]
-    _create_commit(spark, root.rstrip("/"), (latest["seq"] if latest else 0) + 1, info)
+    _create_commit(spark, root, max(_commit_numbers(spark, root), default=0) + 1, info)
 
 
 def discard_version(spark: SparkSession, root: str, version: str) -> None:

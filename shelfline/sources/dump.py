@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import REVIEW_LINE_PATTERN, split_ws, strip_ws
 from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH, bucket_of, fill_forward
+from shelfline.operators.sizing import broadcast_if_small
 
 LATIN1 = "ISO-8859-1"
 
@@ -173,9 +174,9 @@ def read_dump_files(spark, path: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file_off"),
     )
     pos = F.col("_mid") - F.col("_first")
-    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
+    return raw.join(broadcast_if_small(offsets), ["_path", "_block"]).select(
         (F.col("_dump_off") + pos).cast("long").alias("line_id"),
-        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        F.col("_path").alias("file_name"),
         (F.col("_file_off") + pos + 1).cast("long").alias("line_no"),
         "line",
     )

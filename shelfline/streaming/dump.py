@@ -1,32 +1,22 @@
 """Streaming load: keep the catalog current while dump files arrive.
 
-Each micro-batch holds whole dump files (a record never spans files).  The
-batch is parsed with the same code as a full load, validated, and its parsed
-parts (kept records, review lines, category path lines) are stored once per
-attempt under ``<state>/stage/<part>/batch_id=<n>/attempt=<id>``; readers take
-one complete attempt per batch, so a restarted query neither loses nor
-repeats lines.  The catalog is then rebuilt from all
-staged parts and committed: first-record-wins choices and ids follow dump
-order (``record_line_id``, ``line_id``), not arrival order, and a similar
-edge whose target arrives in a later file appears as soon as that file has
-been processed.
-
-Rebuilding from the staged parts re-reads parsed rows only (never raw text),
-but it is a full pass; ``refresh_every`` rebuilds only every n batches.
+A dump file can arrive in several Parquet files and a record can span two of
+them, so a micro-batch alone cannot tell which record its first lines belong
+to.  Each batch therefore only stores its lines, once per attempt, under
+``<state>/lines/batch_id=<n>/attempt=<id>``; readers take one complete attempt
+per batch, so a restarted query neither loses nor repeats lines.  A refresh
+loads the catalog from all stored lines by the rules of a full load, whatever
+the order and the cuts in which they arrived.
+
+A refresh is a full pass; ``refresh_every`` runs one after every n batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from shelfline.operators.ordered import DEFAULT_BUCKET_WIDTH
-from shelfline.plans.ingest import ParsedDump
-from shelfline.plans.integrity import row_counts
-from shelfline.plans.normalize import build_catalog
-from shelfline.plans.pipeline import _reject_bad_records, _stage_checked
-from shelfline.schema import CATALOG_TABLES
+from shelfline.plans.pipeline import load_catalog
 from shelfline.sources.dump import LATIN1
 from shelfline.streaming.maintained import attempt_path, read_attempts
 
@@ -39,11 +29,9 @@ META_LINES_SCHEMA = StructType(
     ]
 )
 
-PARTS = ("kept", "reviews", "paths")
-
 
 def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Dump lines read as a stream of Parquet files, one dump file per file."""
+    """Dump lines read as a stream of Parquet files."""
     return (
         spark.readStream.schema(META_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -51,56 +39,26 @@ def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     )
 
 
-class StagedDump(ParsedDump):
-    """The parsed parts of every processed batch, read back as one dump."""
-
-    def __init__(self, spark: SparkSession, state_root: str) -> None:
-        self.bucket_width = DEFAULT_BUCKET_WIDTH
-        self.lines = None
-        self._summary = None
-        self._keyed = None
-        parts = {}
-        for p in PARTS:
-            part = read_attempts(spark, f"{state_root}/stage/{p}", "batch_id")
-            if part is None:
-                raise ValueError(f"no dump batch has been staged under {state_root}")
-            parts[p] = part.drop("batch_id")
-        self._kept, self._reviews, self._paths = parts["kept"], parts["reviews"], parts["paths"]
-
-    @property
-    def kept(self) -> DataFrame:
-        return self._kept
-
-    def reviews(self) -> DataFrame:
-        return self._reviews
-
-    def paths(self) -> DataFrame:
-        return self._paths
-
-
 def _stage_batch(
     state_root: str, encoding: str, catalog_root: str | None = None, refresh_every: int = 0
 ):
     def _process(batch: DataFrame, batch_id: int) -> None:
-        dump = ParsedDump(batch, encoding).persist()
-        try:
-            _reject_bad_records(dump)
-            parts = {"kept": dump.kept, "reviews": dump.reviews(), "paths": dump.paths()}
-            for name, df in parts.items():
-                df.write.mode("errorifexists").parquet(
-                    attempt_path(f"{state_root}/stage/{name}", "batch_id", batch_id)
-                )
-        finally:
-            dump.unpersist()
+        path = attempt_path(f"{state_root}/lines", "batch_id", batch_id)
+        batch.write.mode("errorifexists").parquet(path)
         if catalog_root is not None and refresh_every and (batch_id + 1) % refresh_every == 0:
-            refresh_catalog(batch.sparkSession, state_root, catalog_root)
+            refresh_catalog(batch.sparkSession, state_root, catalog_root, encoding)
 
     return _process
 
 
-def refresh_catalog(spark: SparkSession, state_root: str, catalog_root: str) -> dict[str, DataFrame]:
-    """Rebuild the five tables from every staged batch and commit them."""
-    return _stage_checked(spark, build_catalog(StagedDump(spark, state_root)), catalog_root, None)
+def refresh_catalog(
+    spark: SparkSession, state_root: str, catalog_root: str, encoding: str = LATIN1
+) -> DataFrame:
+    """Load the catalog anew from every line that has arrived; returns its row counts."""
+    lines = read_attempts(spark, f"{state_root}/lines", "batch_id")
+    if lines is None:
+        raise ValueError(f"no dump batch has been staged under {state_root}")
+    return load_catalog(lines.drop("batch_id"), catalog_root, encoding=encoding)
 
 
 def stream_load(
@@ -128,8 +86,4 @@ def stream_load(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    tables = refresh_catalog(spark, state_root, catalog_root)
-    records = StagedDump(spark, state_root).kept.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit("records").alias("table_name"), "n_rows"
-    )
-    return row_counts(tables, CATALOG_TABLES).unionByName(records)
+    return refresh_catalog(spark, state_root, catalog_root, encoding)

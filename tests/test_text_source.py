@@ -33,7 +33,7 @@ def test_text_files_round_trip(spark, scratch, crlf, gz):
         got = read_dump_files(spark, folder).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted((r.line_id, r.file_name, r.line_no, bytes(r.line)) for r in got) == expected
+    assert sorted((r.line_id, os.path.basename(r.file_name), r.line_no, bytes(r.line)) for r in got) == expected
 
 
 def test_load_from_text_equals_load_from_lines(spark, scratch):
@@ -54,3 +54,14 @@ def test_load_from_text_equals_load_from_lines(spark, scratch):
     b = store.read_catalog(spark, os.path.join(scratch, "b"))
     for name in a:
         assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect())), name
+
+
+def test_files_with_equal_names_stay_apart(spark, scratch):
+    from shelfline.plans.ingest import ParsedDump
+
+    for year, text in (("2001", "Id:   1\nASIN: a\n"), ("2002", "salesrank: 77\nId:   2\nASIN: b\n")):
+        os.makedirs(os.path.join(scratch, year))
+        with open(os.path.join(scratch, year, "dump.txt"), "w") as f:
+            f.write(text)
+    kept = ParsedDump(read_dump_files(spark, os.path.join(scratch, "*", "dump.txt"))).kept
+    assert sorted((r.asin, r.salesrank) for r in kept.collect()) == [("a", None), ("b", None)]
