@@ -43,10 +43,13 @@ def held_out() -> F.Column:
 
 def letters(words: list[str]) -> np.ndarray:
     """Words as rows of letter codes, padded with 0."""
-    table = np.zeros((len(words), max(map(len, words), default=1)), np.int32)
-    for k, w in enumerate(words):
-        table[k, : len(w)] = [ord(c) for c in w]
-    return table
+    width = max(map(len, words), default=1)
+    return np.array(words, f"U{width}").view(np.int32).reshape(len(words), width)
+
+
+def letter_bits(codes: np.ndarray) -> np.ndarray:
+    """The letters of each row as bits; a few letters share one."""
+    return np.bitwise_or.reduce(np.uint64(1) << (codes & 63).astype(np.uint64), axis=1)
 
 
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,9 +83,10 @@ class Likeness(dict):
 
     def __init__(self, landmarks: list[str]):
         super().__init__()
-        self.codes = letters(landmarks)
+        self.codes = letters(landmarks) if landmarks else np.zeros((0, 1), np.int32)
         self.own = subsequence_kernel(self.codes, self.codes)
-        self.chars = [set(x) for x in landmarks]
+        self.bits = letter_bits(self.codes)
+        self.missing = np.array([len(set(x)) // 6 for x in landmarks], int)
 
     @staticmethod
     def parts(raw: bytes) -> list[str]:
@@ -96,24 +100,28 @@ class Likeness(dict):
         """Compare words not seen before, all in one go."""
         if len(self) > MAX_CACHED:
             self.clear()
-        texts, owners, marks = [], [], []
+        if not len(self.codes):
+            self.update((raw, {}) for raw in words)
+            return
+        parts, owners = [], []
         for raw in words - self.keys():
             self[raw] = {}
             for part in self.parts(raw):
-                chars = set(part)
-                for k, wanted in enumerate(self.chars):
-                    if len(wanted - chars) <= len(wanted) // 6:
-                        texts.append(part)
-                        owners.append(raw)
-                        marks.append(k)
-        for at in range(0, len(texts), 4096):
-            some = slice(at, at + 4096)
-            codes, which = letters(texts[some]), np.array(marks[some])
+                parts.append(part)
+                owners.append(raw)
+        if not parts:
+            return
+        # Only words that have the landmark's letters, in whatever order.
+        lacks = self.bits[None, :] & ~letter_bits(letters(parts))[:, None]
+        which_part, which_mark = np.nonzero(np.bitwise_count(lacks) <= self.missing)
+        for at in range(0, len(which_part), 4096):
+            some, which = which_part[at : at + 4096], which_mark[at : at + 4096]
+            codes = letters([parts[k] for k in some])
             both = subsequence_kernel(codes, self.codes[which])
             likeness = np.minimum(both / np.maximum(self.own[which], 1e-9), 1)
             for k in np.flatnonzero(likeness >= LEAST):
-                found = self[owners[at + k]]
-                found[marks[at + k]] = max(found.get(marks[at + k], 0.0), float(likeness[k]))
+                found, mark = self[owners[some[k]]], int(which[k])
+                found[mark] = max(found.get(mark, 0.0), float(likeness[k]))
 
 
 def spelled_out(words: list[bytes]) -> list[bytes]:
