@@ -49,7 +49,8 @@ def letters(words: list[str]) -> np.ndarray:
 
 def letter_bits(codes: np.ndarray) -> np.ndarray:
     """The letters of each row as bits; a few letters share one."""
-    return np.bitwise_or.reduce(np.uint64(1) << (codes & 63).astype(np.uint64), axis=1)
+    # Padding sets the first bit in most rows, so all rows have it.
+    return np.bitwise_or.reduce(np.uint64(1) << (codes & 63).astype(np.uint64), axis=1) | np.uint64(1)
 
 
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
