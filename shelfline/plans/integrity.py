@@ -24,22 +24,16 @@ from shelfline.plans.reports import category_ancestors
 Catalog = dict[str, DataFrame]
 
 
-def _row(table: str, rule: str, count: Column) -> tuple[str, str, Column]:
-    return (table, rule, count)
-
-
 def _counts(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One pass over ``df`` computing several counts, unpivoted to rows."""
+    """One pass over ``df`` computing several counts, then one row per count."""
     agg = df.agg(*[c.cast("long").alias(f"_{i}") for i, (_, c) in enumerate(rules)])
-    parts = [
-        agg.select(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.col(f"_{i}").alias("n_violations"),
-        )
-        for i, (rule, _) in enumerate(rules)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = F.array(
+        *[
+            F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("n_violations"))
+            for i, (rule, _) in enumerate(rules)
+        ]
+    )
+    return agg.select(F.lit(table).alias("table_name"), F.inline(rows))
 
 
 def _pk(cols: list[str]) -> Column:
@@ -53,14 +47,19 @@ def _pk(cols: list[str]) -> Column:
 def _fk(df: DataFrame, col: str, ref: DataFrame, ref_col: str, table: str, rule: str) -> DataFrame:
     """Non-NULL values of ``df.col`` with no match in ``ref.ref_col``.
 
-    The referenced keys always get the same name, so every check against the
-    same table plans the same key set and Spark computes it once.
+    Values are counted before the join, so a key that most rows have is one row
+    there.  The referenced keys always get the same name, so every check against
+    the same table plans the same key set and Spark computes it once.
     """
     keys = ref.select(F.col(ref_col).alias("_ref_key")).distinct()
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_value"))
+    values = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     return (
         values.join(keys, values["_value"] == keys["_ref_key"], "left_anti")
-        .agg(F.count(F.lit(1)).alias("n_violations"))
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_violations"))
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "n_violations")
     )
 
