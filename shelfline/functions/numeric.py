@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale of intermediate means that are averaged again.
-MEAN_SCALE = 18
-# Guard added before truncating a mean of MEAN_SCALE-digit means: it absorbs
-# their rounding, so an exact boundary such as (1/3 + 1/3 + 7/3) / 3 = 1 stays
+# Type of intermediate means that are averaged again.  Ten digits before the
+# point hold any mean of integers and leave room to add and multiply without
+# losing digits after it.
+MEAN_TYPE = "decimal(28,18)"
+# Guard added before truncating a mean of such means: it absorbs their rounding
+# (at most 10^-18), so an exact boundary such as (1/3 + 1/3 + 7/3) / 3 = 1 stays
 # 1.00 instead of dropping to 0.99.
-TRUNCATION_GUARD = "0.000000000001"
+TRUNCATION_GUARD = "0.00000000000000001"
 
 
 def _quotient_toward_zero(n: Column, d: Column) -> Column:
@@ -42,16 +44,17 @@ def truncated_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` as ``decimal(38,18)``, rounded half up at 18 digits."""
+    """``total / count`` as ``MEAN_TYPE``, rounded half up at 18 digits."""
     return F.when(
         count != 0,
         total.cast("decimal(20,0)") / count.cast("decimal(20,0)"),
-    ).cast(f"decimal(38,{MEAN_SCALE})")
+    ).cast(MEAN_TYPE)
 
 
 def truncate_guarded(mean: Column) -> Column:
-    """Truncate a wide-decimal mean toward zero to 2 decimals, with the guard."""
-    guard = F.lit(TRUNCATION_GUARD).cast("decimal(38,18)")
+    """Truncate a mean of exact means toward zero to 2 decimals, with the guard."""
+    mean = mean.cast(MEAN_TYPE)
+    guard = F.lit(TRUNCATION_GUARD).cast(MEAN_TYPE)
     cents = F.when(mean >= 0, F.floor((mean + guard) * 100)).otherwise(
         F.ceil((mean - guard) * 100)
     )

@@ -135,37 +135,40 @@ def rating_evolution_all_reviews(reviews: DataFrame, asin: str | None = None) ->
     set bounded by the date span whatever the product's size; each review then
     adds its position inside its group.  Columns: review_id, asin,
     review_date, running_avg.
+
+    A missing rating is 0 with ``_rated`` 0.  So no key is NULL, and the
+    positions and the join with the totals share one shuffle of the reviews.
     """
-    base = _for_asin(reviews, asin).select("review_id", "asin", "review_date", "rating")
-    groups = base.groupBy("asin", "review_date", "rating").agg(
-        F.count(F.lit(1)).alias("_n")
+    group = ["asin", "review_date", "_rated", "_rating"]
+    base = _for_asin(reviews, asin).select(
+        "review_id",
+        "asin",
+        "review_date",
+        F.col("rating").isNotNull().cast("int").alias("_rated"),
+        F.coalesce("rating", F.lit(0)).alias("_rating"),
     )
     before = (
         Window.partitionBy("asin")
-        .orderBy(F.col("review_date").asc(), F.col("rating").asc_nulls_last())
+        .orderBy(F.col("review_date").asc(), F.col("_rated").desc(), F.col("_rating").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    rated = F.when(F.col("rating").isNotNull(), F.col("_n")).otherwise(F.lit(0))
-    groups = groups.select(
-        F.col("asin").alias("_g_asin"),
-        F.col("review_date").alias("_g_date"),
-        F.col("rating").alias("_g_rating"),
-        F.coalesce(F.sum(F.col("rating") * F.col("_n")).over(before), F.lit(0)).alias(
-            "_sum_before"
-        ),
-        F.coalesce(F.sum(rated).over(before), F.lit(0)).alias("_rated_before"),
-    )
-    in_group = Window.partitionBy("asin", "review_date", "rating").orderBy("review_id")
-    positioned = base.withColumn("_k", F.row_number().over(in_group))
-    joined = positioned.join(
-        groups,
-        (F.col("asin") == F.col("_g_asin"))
-        & (F.col("review_date") == F.col("_g_date"))
-        & F.col("rating").eqNullSafe(F.col("_g_rating")),
+    totals = (
+        base.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            *group,
+            F.coalesce(F.sum(F.col("_rating") * F.col("_n")).over(before), F.lit(0)).alias(
+                "_sum_before"
+            ),
+            F.coalesce(F.sum(F.col("_rated") * F.col("_n")).over(before), F.lit(0)).alias(
+                "_rated_before"
+            ),
+        )
     )
-    is_rated = F.col("rating").isNotNull()
-    total = F.col("_sum_before") + F.when(is_rated, F.col("rating") * F.col("_k")).otherwise(0)
-    count = F.col("_rated_before") + F.when(is_rated, F.col("_k")).otherwise(0)
+    in_group = Window.partitionBy(*group).orderBy("review_id")
+    joined = base.withColumn("_k", F.row_number().over(in_group)).join(totals, group)
+    total = F.col("_sum_before") + F.col("_rating") * F.col("_k")
+    count = F.col("_rated_before") + F.col("_rated") * F.col("_k")
     return joined.select(
         "review_id", "asin", "review_date", truncated_ratio(total, count).alias("running_avg")
     )
@@ -307,9 +310,7 @@ def most_helpful_categories(
         .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
         .select(
             "category_id",
-            truncate_guarded(
-                (F.col("_sum") / F.col("_cnt").cast("decimal(20,0)")).cast("decimal(38,18)")
-            ).alias("avg_helpful"),
+            truncate_guarded(F.col("_sum") / F.col("_cnt").cast("decimal(20,0)")).alias("avg_helpful"),
         )
     )
     top = per_category.orderBy(
