@@ -27,9 +27,14 @@ from shelfline.streaming import reviews as stream_reviews
 UTF8 = "UTF-8"
 
 
+def table_path(root: str, name: str) -> str:
+    """Where a folder of Parquet tables holds one of them."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 def parse_dump(spark: SparkSession, root: str, encoding: str = LATIN1) -> ParsedDump:
@@ -288,18 +293,19 @@ def delete_cascade_categories(
 ) -> DataFrame:
     """Delete the root categories of a name with their subtrees and links; write the result.
 
-    Returns the row counts of categories and product_categories.
+    Only these two tables change: the new catalog refers to the other three
+    where they are.  Returns the row counts of categories and product_categories.
     """
-    cat = read_tables(spark, root)
+    changed = ["categories", "product_categories"]
+    cat = {n: read_table(spark, root, n) for n in changed}
     roots = cat["categories"].where(
         (F.col("name") == F.lit(name)) & F.col("parent_id").isNull()
     )
     after = integrity.delete_categories_cascade(cat, roots)
     target = _output(spark, out, "catalog-after-category-delete")
-    store.write_catalog(after, target)
-    return integrity.row_counts(
-        store.read_catalog(spark, target), ["categories", "product_categories"]
-    )
+    unchanged = {n: table_path(root, n) for n in CATALOG_TABLES if n not in changed}
+    store.write_catalog(after, target, unchanged)
+    return integrity.row_counts(store.read_catalog(spark, target), changed)
 
 
 # -- storage and pipelines --------------------------------------------------

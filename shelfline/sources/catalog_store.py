@@ -13,6 +13,9 @@ the version named by the highest commit, so they see either the old or the
 new catalog, never a mix; a write that stops half way leaves an uncommitted
 version folder that no reader opens.
 
+A commit can also name tables that stay where they are, so a change to two
+tables writes two tables.
+
 Reviews are written globally sorted by product, the other tables hash
 partitioned by their key and sorted within each file; either way the same
 input gives the same files' contents on every run.
@@ -113,14 +116,18 @@ def _write_table(name: str, df: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").parquet(path)
 
 
-def stage_catalog(tables: dict[str, DataFrame], root: str) -> str:
-    """Write the five tables into a new, not yet committed version folder.
+def stage_catalog(
+    tables: dict[str, DataFrame], root: str, unchanged: dict[str, str] | None = None
+) -> str:
+    """Write tables into a new, not yet committed version folder.
 
-    The tables are independent, so their writes are submitted as concurrent
+    ``unchanged`` gives the Parquet folders of tables that are not written; all
+    others of the five must be in ``tables``.  The tables are independent, so their writes are submitted as concurrent
     Spark jobs; the version is only usable once all of them have finished, and
     is removed if one of them fails.
     """
-    missing = [n for n in CATALOG_TABLES if n not in tables]
+    to_write = [n for n in CATALOG_TABLES if n not in (unchanged or {})]
+    missing = [n for n in to_write if n not in tables]
     if missing:
         raise ValueError(f"catalog tables missing: {missing}")
     version = uuid.uuid4().hex
@@ -128,12 +135,12 @@ def stage_catalog(tables: dict[str, DataFrame], root: str) -> str:
         with ThreadPoolExecutor(max_workers=len(CATALOG_TABLES)) as pool:
             futures = [
                 pool.submit(_write_table, n, tables[n], version_path(root, version, n))
-                for n in CATALOG_TABLES
+                for n in to_write
             ]
             for f in futures:
                 f.result()
     except Exception:
-        discard_version(tables["products"].sparkSession, root, version)
+        discard_version(next(iter(tables.values())).sparkSession, root, version)
         raise
     return version
 
@@ -148,15 +155,21 @@ def open_version(spark: SparkSession, root: str, version: str) -> dict[str, Data
     return {n: spark.read.parquet(version_path(root, version, n)) for n in CATALOG_TABLES}
 
 
-def commit_catalog(spark: SparkSession, root: str, version: str, source: str | None = None) -> None:
+def commit_catalog(
+    spark: SparkSession,
+    root: str,
+    version: str,
+    source: str | None = None,
+    unchanged: dict[str, str] | None = None,
+) -> None:
     """Make a staged version the current catalog (the completion marker).
 
     ``source`` names a dump merged into the catalog; the commit lists all dumps
-    merged since the last full load.
+    merged since the last full load.  ``unchanged`` is that of ``stage_catalog``.
     """
     root = root.rstrip("/")
     latest = latest_commit(spark, root) or {}
-    info = {"version": version, "sources": []}
+    info = {"version": version, "sources": [], "unchanged": unchanged or {}}
     if source is not None:
         info["sources"] = [*latest.get("sources", []), source]
     if latest:
@@ -184,15 +197,18 @@ def _conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_catalog(tables: dict[str, DataFrame], root: str) -> str:
+def write_catalog(
+    tables: dict[str, DataFrame], root: str, unchanged: dict[str, str] | None = None
+) -> str:
     """Write the five tables as a new catalog version and commit it.
 
-    Returns the version name.  Every row is written, repeated content
+    Tables in ``unchanged`` (name to Parquet folder) are referred to where they
+    are and not written; their folders must stay.  Returns the version name.  Every row is written, repeated content
     included.  The previous catalog stays current until the commit.
     """
     spark = next(iter(tables.values())).sparkSession
-    version = stage_catalog(tables, root)
-    commit_catalog(spark, root, version)
+    version = stage_catalog(tables, root, unchanged)
+    commit_catalog(spark, root, version, unchanged=unchanged)
     return version
 
 
@@ -223,10 +239,10 @@ def read_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     latest = latest_commit(spark, root)
     if latest is None:
         raise IncompleteCatalogError(f"no committed catalog under {root}")
-    base = version_path(root, latest["version"])
+    elsewhere = latest.get("unchanged", {})
     out = {}
     for name in CATALOG_TABLES:
-        path = f"{base}/{name}"
+        path = elsewhere.get(name) or version_path(root, latest["version"], name)
         stored = spark.read.parquet(path).schema
         _check_schema(name, stored)
         schema = StructType(

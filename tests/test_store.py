@@ -113,3 +113,12 @@ def test_catalog_views_answer_sql(spark, scratch):
         " FROM products WHERE salesrank > 0) WHERE pos <= 10"
     )
     assert diff(spark_rows(by_sql)[1], spark_rows(reports.top_sellers_by_group(cat["products"]))[1]) is None
+
+
+def test_category_delete_writes_only_what_changes(spark, scratch):
+    root = os.path.join(scratch, "cat")
+    jobs.delete_cascade_categories(spark, data_dir("sf0.001"), root)
+    (version,) = os.listdir(os.path.join(root, "versions"))
+    assert sorted(os.listdir(os.path.join(root, "versions", version))) == ["categories", "product_categories"]
+    after = store.read_catalog(spark, root)
+    assert after["reviews"].count() == _tables(spark)["reviews"].count()
