@@ -89,7 +89,12 @@ def decode_lines(
     if bucket_width is not None:
         bucket = bucket_of("line_id", bucket_width)
         raw = raw.repartition(partitions, bucket) if partitions else raw.repartition(bucket)
-    text = strip_ws(F.decode(F.col("line"), encoding))
+    if encoding.upper() in ("UTF-8", "UTF8"):
+        # One malformed byte becomes a replacement character and stops nothing.
+        decoded = F.make_valid_utf8(F.col("line").cast("string"))
+    else:
+        decoded = F.decode(F.col("line"), encoding)
+    text = strip_ws(decoded)
     labelled = raw.select("line_id", "file_name", text.alias("text")).withColumn(
         "kind", line_kind(F.col("text"))
     )
@@ -182,26 +187,21 @@ def read_dump_files(spark, path: str) -> DataFrame:
     )
 
 
-def write_dump_files(meta_lines: DataFrame, folder: str) -> list[str]:
+def write_dump_files(meta_lines: DataFrame, folder: str) -> None:
     """Write a line table back out as dump text files, one folder per dump file.
 
-    Each dump file becomes ``<folder>/<file_name>/part-*.txt`` holding its
-    lines in line order with their original bytes, each ended by ``\\n``.
-    Returns the folder names.  Files are written one after another, so the
-    only value gathered on the driver is the list of file names.
+    Each dump file becomes ``<folder>/dump_file=<file_name>/part-*.txt`` holding
+    its lines in line order with their original bytes, each ended by ``\\n``.  The
+    table is read once and the files are written in parallel.
     """
-    names = [
-        r.file_name
-        for r in meta_lines.select("file_name").distinct().orderBy("file_name").collect()
-    ]
-    for name in names:
-        (
-            meta_lines.where(F.col("file_name") == name)
-            .orderBy("line_id")
-            .select(F.col("line").cast("string").alias("value"))
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .option("lineSep", "\n")
-            .text(f"{folder}/{name}")
-        )
-    return names
+    (
+        meta_lines.where(F.col("file_name").isNotNull())
+        .select(F.col("file_name").alias("dump_file"), "line_id", "line")
+        .repartition("dump_file")
+        .sortWithinPartitions("dump_file", "line_id")
+        .select("dump_file", F.col("line").cast("string").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("dump_file")
+        .option("lineSep", "\n")
+        .text(folder)
+    )

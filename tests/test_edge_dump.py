@@ -141,3 +141,9 @@ def test_helpfulness_reports(catalog):
         (5, Decimal("6.00")),
         (6, Decimal("6.00")),
     ]
+
+
+def test_malformed_utf8_costs_one_character(spark):
+    rows = [(1, "d.txt", 1, bytearray(b"Id:   1")), (2, "d.txt", 2, bytearray(b"  title: caf\xc3\xa9 \xff!"))]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line binary")
+    assert [r.title for r in ParsedDump(lines, "UTF-8").kept.collect()] == ["café �!"]
