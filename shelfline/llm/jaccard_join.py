@@ -189,8 +189,10 @@ def similar_sets(linkable: DataFrame, percent: int = PERCENT, per_task: int = SE
     )
     heads = first.groupBy("_shingle").agg(F.min("set_id").alias("a"), F.count("set_id").alias("_n"))
     meets = first.join(heads.where("_n > 1"), "_shingle").select("a", F.col("set_id").alias("b"))
-    groups = stored(components(meets), "groups")
-    sizes = groups.groupBy("component").agg(F.count("node").alias("_m"))
+    found = components(meets)
+    sizes = found.groupBy("component").agg(F.count("node").alias("_m"))
+    # Stored with their sizes, so the long lists of shingles are joined only once.
+    groups = stored(found.join(sizes, "component"), "groups")
     n_bundles = groups.count() // per_task + 1
     n_blocks = F.ceil(F.col("_m") * 2 / per_task)
     large = F.col("_m") > per_task
@@ -205,7 +207,6 @@ def similar_sets(linkable: DataFrame, percent: int = PERCENT, per_task: int = SE
     )
     placed = (
         linkable.join(groups, F.col("set_id") == F.col("node"))
-        .join(sizes, "component")
         .select(
             F.when(large, F.col("component"))
             .otherwise(F.pmod(F.xxhash64("component"), F.lit(n_bundles)))
