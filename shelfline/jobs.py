@@ -15,6 +15,7 @@ from shelfline.plans import approx, catalog_checks, integrity, pipeline
 from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
+from shelfline.plans import products as product_plans
 from shelfline.plans import reports, trends
 from shelfline.plans.ingest import ParsedDump
 from shelfline.schema import CATALOG_TABLES
@@ -22,6 +23,7 @@ from shelfline.session import scratch_path
 from shelfline.sources import catalog_store as store
 from shelfline.sources.dump import LATIN1
 from shelfline.streaming import dump as stream_dump
+from shelfline.streaming import maintained
 from shelfline.streaming import reviews as stream_reviews
 
 UTF8 = "UTF-8"
@@ -411,6 +413,32 @@ def stream_load_dump(
     return stream_dump.stream_load(spark, dump_folder, state_root, catalog_root)
 
 
+def compact_stream_changes(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Fold the change log of the product measures into a snapshot; the current table."""
+    changes = read_table(spark, root, "measure_changes")
+    target = _output(spark, state_root, "measures")
+    maintained.compact_changes(changes, target, ["asin"])
+    return maintained.rows_after_changes(changes, target, ["asin"])
+
+
+# -- products for customers --------------------------------------------------
+
+
+def build_product_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one nested JSON document per product, one per line; the documents as written."""
+    target = _output(spark, out, "product-documents")
+    documents = product_plans.product_documents(read_tables(spark, root))
+    documents.write.option("ignoreNullFields", False).json(target)
+    return spark.read.schema(product_plans.DOCUMENT_SCHEMA).json(target)
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products per customer, similar to those they liked and new to them."""
+    return product_plans.recommend_products(
+        *(read_table(spark, root, name) for name in ("reviews", "products", "product_similar"))
+    )
+
+
 # -- trends -----------------------------------------------------------------
 
 

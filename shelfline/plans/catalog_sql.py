@@ -141,3 +141,10 @@ SELECT group_name, customer_id, n_reviews::DOUBLE AS approx_reviews FROM (
         FROM reviews r JOIN products p USING (asin) GROUP BY p.group_name, r.customer_id))
 WHERE pos <= 10
 """
+
+COMPACT_STREAM_CHANGES_SQL = """
+SELECT asin, n_reviews, n_low_ratings, avg_rating
+FROM (SELECT * FROM measure_changes
+  QUALIFY row_number() OVER (PARTITION BY asin ORDER BY change_id DESC) = 1)
+WHERE NOT removed
+"""

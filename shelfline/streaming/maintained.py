@@ -145,3 +145,54 @@ def compact(spark: SparkSession, table_root: str, keys: list[str]) -> int | None
     table = _latest(_log_after_snapshot(spark, table_root, upto), keys)
     table.write.mode("errorifexists").parquet(attempt_path(snapshots_path(table_root), "upto", upto))
     return upto
+
+
+def fold_changes(changes: DataFrame, keys: list[str], order: str = "change_id") -> DataFrame:
+    """The table that a log of whole-row changes leaves: each key's last change.
+
+    ``removed`` marks changes that take a row out.  A NULL in the last change
+    stays NULL.
+    """
+    values = [c for c in changes.columns if c not in (*keys, order, "removed")]
+    last = F.max_by(F.struct("removed", *values), order).alias("_last")
+    return (
+        changes.groupBy(*keys)
+        .agg(last)
+        .where("NOT _last.removed")
+        .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
+    )
+
+
+def rows_after_changes(
+    changes: DataFrame, table_root: str, keys: list[str], order: str = "change_id", upto: int | None = None
+) -> DataFrame:
+    """The table after all changes, or those up to ``upto``: newest snapshot plus what follows it."""
+    spark = changes.sparkSession
+    snapshots = complete_attempts(spark, snapshots_path(table_root), "upto")
+    if upto is not None:
+        changes = changes.where(F.col(order) <= upto)
+        snapshots = {n: p for n, p in snapshots.items() if n <= upto}
+    if snapshots:
+        base = max(snapshots)
+        rows = spark.read.parquet(snapshots[base])
+        rows = rows.withColumns({order: F.lit(base).cast("long"), "removed": F.lit(False)})
+        changes = changes.where(F.col(order) > base).unionByName(rows)
+    return fold_changes(changes, keys, order)
+
+
+def compact_changes(
+    changes: DataFrame, table_root: str, keys: list[str], order: str = "change_id", upto: int | None = None
+) -> int | None:
+    """Fold the log up to a change (the newest by default) into a snapshot; return that change.
+
+    The snapshot takes the place of the folded changes when it is complete, all
+    at once; after a stop before that, readers still use what they used before.
+    An empty log has no snapshot.
+    """
+    if upto is None:
+        upto = changes.agg(F.max(order)).first()[0]
+    if upto is None or upto in complete_attempts(changes.sparkSession, snapshots_path(table_root), "upto"):
+        return upto
+    table = rows_after_changes(changes, table_root, keys, order, upto)
+    table.write.mode("errorifexists").parquet(attempt_path(snapshots_path(table_root), "upto", upto))
+    return upto

@@ -16,6 +16,7 @@ TABLES = [
     "categories",
     "product_categories",
     "product_similar",
+    "measure_changes",
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
 from shelfline import jobs
-from shelfline.plans import catalog_sql, ingest_sql, reports_sql, trends
+from shelfline.plans import catalog_sql, ingest_sql, products, reports_sql, trends
 
 CASES = {
     "read_records": (jobs.read_records, ingest_sql.READ_RECORDS_SQL),
@@ -54,6 +54,9 @@ CASES = {
     "approx_top_reviewers_by_group": (jobs.approx_top_reviewers_by_group, catalog_sql.TOP_REVIEWERS_BY_GROUP_APPROX_SQL),
     "review_activity_by_month": (jobs.review_activity_by_month, trends.REVIEW_ACTIVITY_BY_MONTH_SQL),
     "category_product_counts": (jobs.category_product_counts, trends.CATEGORY_PRODUCT_COUNTS_SQL),
+    "build_product_documents": (jobs.build_product_documents, products.PRODUCT_DOCUMENTS_SQL),
+    "recommend_products": (jobs.recommend_products, products.RECOMMEND_PRODUCTS_SQL),
+    "compact_stream_changes": (jobs.compact_stream_changes, catalog_sql.COMPACT_STREAM_CHANGES_SQL),
 }
 
 # The odd tables (nulls, repeats) are run for the catalog-side jobs, whose
@@ -65,7 +68,7 @@ ODD = [n for n in CASES if n in {
     "most_helpful_products", "category_ancestors", "product_category_closure",
     "positive_helpfulness", "most_helpful_categories", "top_reviewers_by_group",
     "approx_top_reviewers_by_group", "dump_catalog_changes", "review_activity_by_month",
-    "category_product_counts",
+    "category_product_counts", "build_product_documents", "recommend_products", "compact_stream_changes",
 }]
 
 
