@@ -22,7 +22,8 @@ LOCAL = rf"A-Za-z0-9._%+\-{DOT}"
 # (kind, pattern): the first four are reported in this order.
 EMAIL = rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9\-]++{DOT}[A-Za-z0-9{DOT}\-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-NUMBER = rf"[0-9][0-9{SEPARATOR}]++"
+# Runs of 13 characters or more: shorter ones are no card, and a table of figures has very many.
+NUMBER = rf"[0-9][0-9{SEPARATOR}]{{12,}}+"
 PHONE = r"\+[0-9][\x20().0-9\-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 SSN = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
