@@ -7,8 +7,10 @@ their first L lines stand together, in one interval of longest common prefix
 L or more; such an interval is a run of L lines that occurs repeatedly.
 
 What counts is the words in a run, so each suffix asks for the shortest prefix
-that has ``min_words`` of them.  Every later member of that interval is a later
-copy, and the union of later copies is each repeated run at its full length.
+that has ``min_words`` of them, and each line for the shortest run that ends with
+it.  Every later member of such an interval is a later copy.  A line of a repeated
+run either has enough words after it, or belongs to the shortest run at the end,
+so the union of later copies is each repeated run at its full length.
 A run of fewer lines than ``min_words`` decides, so few doublings are needed.
 
 Only lines that occur twice take part, and equal pairs are combined before they
@@ -52,7 +54,9 @@ def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
 
     ``stretch`` numbers the gapless stretches of such lines in a document and
     ``need`` is how many lines a suffix takes to reach ``min_words`` words; it
-    is NULL where the stretch ends before.
+    is NULL where the stretch ends before.  ``back`` is how many the run takes
+    that ends with the line; it is NULL also where ``need`` of the run's
+    first line asks for the same run.
     """
     lines = text_lines(docs)
     often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
@@ -62,19 +66,30 @@ def repeated_stretches(docs: DataFrame, min_words: int) -> DataFrame:
     # The words before each following line; a line has a word at least, so
     # `min_words` lines always suffice.
     sums = F.collect_list("_upto").over(ahead.rowsBetween(0, min_words - 1))
+    # The words before each line up to this one, the nearest first.
+    starts = F.reverse(F.collect_list("_before").over(ahead.rowsBetween(1 - min_words, 0)))
+    back = F.array_position(F.transform("_starts", lambda s: F.col("_upto") - s >= min_words), True).cast("int")
+    # Where the run falls short without its last line, its first line asks for it already.
+    more = F.col("_before") - F.get("_starts", F.col("_back") - 1) >= min_words
     return (
         lines.join(often, "line")
         .dropDuplicates(["doc", "nth"])
         .withColumn("stretch", F.col("nth") - F.row_number().over(in_doc))
         .withColumn("_upto", upto)
+        .withColumn("_before", F.col("_upto") - F.col("words"))
         .withColumn("_sums", sums)
+        .withColumn("_starts", starts)
+        .withColumn("_back", back)
         .withColumn(
             "need",
             F.array_position(
                 F.transform("_sums", lambda s: s - F.col("_upto") + F.col("words") >= min_words), True
             ),
         )
-        .select("doc", "doc_id", "nth", "at", "stretch", "line", F.expr("nullif(need, 0)").alias("need"))
+        .select(
+            "doc", "doc_id", "nth", "at", "stretch", "line",
+            F.expr("nullif(need, 0)").cast("int").alias("need"), F.when(more, F.col("_back")).alias("back"),
+        )
     )
 
 
@@ -107,33 +122,43 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     last), and there the first.
     """
     suffixes = stored(repeated_stretches(docs, min_words), "suffixes")
-    longest = suffixes.agg(F.max("need")).first()[0] or 0
+    longest = suffixes.agg(F.max(F.greatest("need", "back"))).first()[0] or 0
     suffixes = suffixes.withColumnRenamed("line", "rank0")
     top = 0
     while 2 << top <= longest:
         top += 1
         suffixes = _doubled(suffixes, top)
-    # A prefix of `need` lines is two blocks of 2^k lines that may overlap.
-    level = F.floor(F.log2("need")).cast("int")
-    ahead = Window.partitionBy("doc", "stretch").orderBy("nth")
+    # A run of n lines is two blocks of 2^k lines that may overlap.
+    in_stretch = Window.partitionBy("doc", "stretch").orderBy("nth")
     ranks = F.array(*[F.col(f"rank{k}") for k in range(top + 1)])
-    reach = F.collect_list("_ranks").over(ahead.rowsBetween(0, max(longest - 1, 0)))
-    second = F.get(F.get("_reach", (F.col("need") - F.expr("shiftleft(1, _level)")).cast("int")), F.col("_level"))
+    lines_away = max(longest - 1, 0)
+    around = F.collect_list("_ranks").over(in_stretch.rowsBetween(-lines_away, lines_away))
+    here = F.least(F.row_number().over(in_stretch) - 1, F.lit(lines_away))
+
+    def run(lines: Column, before: Column) -> Column:
+        """The run of so many lines that starts so many lines before this one."""
+        level = F.floor(F.log2(lines)).cast("int")
+        start = F.col("_here") - before
+        rank = lambda at: F.get(F.get("_around", at.cast("int")), level)
+        return F.struct(
+            (F.col("nth") - before).cast("int").alias("nth"), lines.alias("need"), rank(start).alias("_first"),
+            rank(start + lines - F.pow(F.lit(2), level)).alias("_second"),
+        )
+
+    place = F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "doc", "nth").alias("_place")
     interval = ["need", "_first", "_second"]
     runs = (
-        suffixes.withColumn("_level", level)
-        .withColumn("_ranks", ranks)
-        .withColumn("_reach", reach)
-        .where("need IS NOT NULL")
-        .select(
-            "doc", "nth", "need", F.get("_ranks", F.col("_level")).alias("_first"), second.alias("_second"),
-            F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "doc", "nth").alias("_place"),
-        )
+        suffixes.withColumn("_ranks", ranks)
+        .withColumn("_around", around)
+        .withColumn("_here", here)
+        .where("need IS NOT NULL OR back IS NOT NULL")
+        .select("doc", "doc_id", F.inline(F.array(run(F.col("need"), F.lit(0)), run(F.col("back"), F.col("back") - 1))))
         .where("_first IS NOT NULL AND _second IS NOT NULL")
+        .select("doc", "nth", *interval, place)
     )
     firsts = runs.groupBy(*interval).agg(F.min("_place").alias("_earliest"), F.count(F.lit(1)).alias("_n"))
     copies = runs.join(firsts.where("_n > 1"), interval).where("_place > _earliest")
-    covered = copies.select("doc", F.explode(F.sequence("nth", F.col("nth") + F.col("need").cast("int") - 1)).alias("nth"))
+    covered = copies.select("doc", F.explode(F.sequence("nth", F.col("nth") + F.col("need") - 1)).alias("nth"))
     return covered.distinct().join(suffixes.select("doc", "nth", "at"), ["doc", "nth"])
 
 
