@@ -199,7 +199,7 @@ def _calibrated(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 5_000, n_landmarks: int = 32
+    docs: DataFrame, labels: DataFrame, max_labels: int = 5_000
 ) -> ToxicityModel:
     """Learn from documents that ``labels`` (doc_id, toxic) marks.
 
@@ -235,10 +235,10 @@ def fit_toxicity(
     rise = F.log(often / ((F.col("n") - F.col("bad") + 0.5) / n_good))
     top = known.where((F.col("bad") >= max(3, n_bad / 100)) & (rise > 2)).orderBy(
         (often * rise).desc(), F.length("word").desc(), "word"
-    ).limit(40 * n_landmarks).collect()
+    ).collect()
     landmarks: list[str] = []
     for word in (r.word for r in top):
-        if not any(word.startswith(x) or x.startswith(word) for x in landmarks) and len(landmarks) < n_landmarks:
+        if not any(word.startswith(x) or x.startswith(word) for x in landmarks):
             landmarks.append(word)
     if not landmarks:
         return nothing
