@@ -143,18 +143,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.translate(F.coalesce(F.col("text"), F.lit("")), SEPARATOR + DOT, OTHER * 2)
     step = docs.withColumn("_t", text)
     t = F.col("_t")
-    has_digit = F.rlike(t, F.lit("[0-9]{2}"))
+    has_digits = F.rlike(t, F.lit("[0-9]{2}"))
     joined = F.regexp_replace(t, r"(?<=[0-9])[\x20\-](?=[0-9])", SEPARATOR)
     hosts = F.regexp_replace(t, r"(?<=[A-Za-z0-9\-])\.(?=[A-Za-z0-9\-])", DOT)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     step = step.withColumns(
         {
             "_email": F.when(F.contains(t, F.lit("@")), find_spans(hosts, EMAIL)).otherwise(none),
-            "_ip": F.when(has_digit, find_spans(t, IP)).otherwise(none),
-            "_number": F.when(has_digit, find_spans(joined, NUMBER)).otherwise(none),
+            "_ip": F.when(F.rlike(t, F.lit(r"[0-9]\.[0-9]")), find_spans(t, IP)).otherwise(none),
+            "_number": F.when(F.rlike(t, F.lit(r"[0-9][\x20\-]?[0-9]")), find_spans(joined, NUMBER)).otherwise(none),
             "_phone": F.when(F.contains(t, F.lit("+")), find_spans(t, PHONE)).otherwise(none),
-            "_iban": F.when(has_digit, find_spans(t, IBAN)).otherwise(none),
-            "_ssn": F.when(has_digit, find_spans(t, SSN)).otherwise(none),
+            "_iban": F.when(has_digits, find_spans(t, IBAN)).otherwise(none),
+            "_ssn": F.when(has_digits, find_spans(t, SSN)).otherwise(none),
         }
     )
     confirmed = {
