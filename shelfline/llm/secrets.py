@@ -51,7 +51,10 @@ ENCODINGS = {
 }
 _INDEX = {name: {ord(c): k for k, c in enumerate(chars)} for name, chars in ENCODINGS.items()}
 _IN_TOKEN = np.zeros(256, bool)
-_IN_TOKEN[[ord(c) for c in UPPER + LOWER + DIGITS + "+/-_="]] = True
+_IN_TOKEN[[ord(c) for c in UPPER + LOWER + DIGITS + "+/-_"]] = True
+# A secret may stand in a path or after a name, so the parts of a run count too.
+_PARTS = [re.compile(rb"[^%b]{%d,}" % (c, MIN_TOKEN)) for c in (rb"+/", rb"_\-", rb"+/_\-")]
+_PADDING = re.compile(rb"={1,2}(?![A-Za-z0-9+/_=-])")
 LENGTH_BANDS = (20, 24, 32, 48, 96)
 P_STEPS = 50  # p-values are counted in steps of 1 / P_STEPS
 MIN_P = 2  # steps below which a token is not random, whatever the decoys say
@@ -94,12 +97,21 @@ def randomness(token: bytes, encoding: str) -> float:
 
 
 def long_tokens(raw: bytes) -> list[tuple[int, int]]:
-    """Byte ranges of token characters in a row, MIN_TOKEN or more."""
+    """Byte ranges of token characters in a row, MIN_TOKEN or more, longest first.
+
+    Besides each run there are its parts between separators.  Equals signs
+    belong to a token only as padding at its end.
+    """
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = _IN_TOKEN[np.frombuffer(raw, np.uint8)]
     edges = np.flatnonzero(np.diff(inside))
     long = edges[1::2] - edges[::2] >= MIN_TOKEN
-    return list(zip(edges[::2][long].tolist(), edges[1::2][long].tolist()))
+    found = set()
+    for start, end in zip(edges[::2][long].tolist(), edges[1::2][long].tolist()):
+        run, padding = raw[start:end], _PADDING.match(raw, end)
+        parts = {(0, len(run)), *(m.span() for part in _PARTS for m in part.finditer(run))}
+        found |= {(start + a, padding.end() if padding and b == len(run) else start + b) for a, b in parts}
+    return sorted(found, key=lambda x: (x[0] - x[1], x))
 
 
 def _group(token: bytes) -> tuple[str, int, int] | None:
@@ -176,13 +188,12 @@ def text_secrets(text: str, raw: bytes, limits: dict[tuple[str, int], int]) -> l
     if tokens:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-        known = list(spans)
         wide = len(text) != len(raw)
         for start, end in tokens:
             group = _group(raw[start:end])
             if group and group[2] >= limits.get(group[:2], P_STEPS + 1):
                 at = len(raw[:start].decode()) if wide else start
-                if all(at + end - start <= s or e <= at for _, s, e in known):
+                if all(at + end - start <= s or e <= at for _, s, e in spans):
                     spans.append(("random", at, at + end - start))
     order = (*BASE_KINDS, "random")
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
