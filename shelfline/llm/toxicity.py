@@ -99,8 +99,6 @@ class Likeness(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Compare words not seen before, all in one go."""
-        if len(self) > MAX_CACHED:
-            self.clear()
         if not len(self.codes):
             self.update((raw, {}) for raw in words)
             return
@@ -159,6 +157,9 @@ def _batches(texts: pd.Series, likeness: Likeness) -> Iterator[bytes]:
     """Texts in turn, their words compared a block of texts at a time."""
     for at in range(0, len(texts), 500):
         block = [t or b"" for t in texts.iloc[at : at + 500]]
+        # Only here: the words of a block are looked up until its last text is done.
+        if len(likeness) > MAX_CACHED:
+            likeness.clear()
         likeness.learn({w for t in block for w in t.split()})
         yield from block
 

@@ -56,6 +56,16 @@ def test_rare_insults_are_learned_too(spark):
     assert all(r.toxicity >= 0.3 for r in scores.collect())
 
 
+def test_full_word_cache_keeps_the_words_in_use(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(toxicity, "MAX_CACHED", 3)
+    likeness = toxicity.Likeness(["idiot"])
+    texts = pd.Series([b"some words before 1 2 3 4 5 and idiot", b"i d i o t and more words"] * 400)
+    found = [toxicity.sentence_vectors(t, likeness, 1).max() for t in toxicity._batches(texts, likeness)]
+    assert min(found) > 0.9
+
+
 def test_no_labels_give_low_scores(spark):
     docs = table(spark, ODD)
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
