@@ -32,6 +32,8 @@ END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's byte-pair encoding splits a text first.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Written out in a text, this is one id and no ordinary text.
+SPECIAL = {"<|endoftext|>": 50256}
 RANK_BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -42,7 +44,7 @@ def load_encoding(folder: str):
 
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(x): int(rank) for x, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut(length: int, size: int) -> list[tuple[int, int]]:
@@ -68,7 +70,7 @@ def token_pieces(
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END_OF_TEXT).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                 for k, (start, length) in enumerate(cut(len(ids), size)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[start : start + length])))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

@@ -112,10 +112,10 @@ def test_sums_over_many_key_ranges(spark, monkeypatch):
 
 def test_packing_round_trip(spark):
     rows = [*enumerate(ODD, 1), *((k, prose(k, 5 * k)) for k in range(100, 200)), (3, "again"), (None, "no id")]
+    rows += [(300, "one <|endoftext|> two<|endoftext|><|endoftext|>\nthree"), (301, "<|endoftext|>"), (302, "<|endoftext |>")]
     docs = table(spark, rows)
     placed = packing.pack(docs).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     expected = []
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
