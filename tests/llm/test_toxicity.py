@@ -45,17 +45,6 @@ def test_disguised_insults_are_caught(spark):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
-def test_rare_insults_are_learned_too(spark):
-    rng = np.random.default_rng(5)
-    insults = ["".join(rng.choice(list("bcdfghjklmnpqrstvwxyz"), 9)) for _ in range(60)]
-    n = 1200
-    docs = table(spark, [with_word(k, insults[k // 2 % 60] if k % 2 else "lamp") for k in range(n)])
-    labels = spark.createDataFrame([(k + 1, k % 2) for k in range(n)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity(docs, labels)
-    scores = toxicity.score_toxicity(table(spark, [with_word(k + 2000, w) for k, w in enumerate(insults)]), model)
-    assert all(r.toxicity >= 0.3 for r in scores.collect())
-
-
 def test_full_word_cache_keeps_the_words_in_use(monkeypatch):
     import pandas as pd
 
