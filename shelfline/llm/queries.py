@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    collocations,
     exact_dedup,
+    infill,
     jaccard_join,
     line_dedup,
     mixing,
@@ -20,6 +22,7 @@ from shelfline.llm import (
     pii,
     quality_rules,
     secrets,
+    sharding,
     toxicity,
 )
 from shelfline.llm.common import read_table
@@ -109,3 +112,33 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Long passages that documents share with earlier ones, edited or not."""
     return passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def filled_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with checksums."""
+    output, form = F.col("output"), F.col("form")
+    return infill.fill_in_middle(read_table(spark, root, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in eight shards of equal bytes.
+
+    Such shards move documents when their number changes, so ``grown_shard``,
+    the place with one more shard, is NULL.
+    """
+    return sharding.deal_into_shards(read_table(spark, root, "documents")).select(
+        "doc_id", "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.find_collocations(read_table(spark, root, "documents"))
