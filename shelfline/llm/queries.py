@@ -130,9 +130,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     Such shards move documents when their number changes, so ``grown_shard``,
     the place with one more shard, is NULL.
     """
-    return sharding.deal_into_shards(read_table(spark, root, "documents")).select(
-        "doc_id", "size",
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, root, "documents").withColumn("text_crc32", checksum)
+    return sharding.deal_into_shards(docs).select(
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"),
         F.col("shard").cast("int"), "slot",
         F.lit(None).cast("int").alias("grown_shard"),

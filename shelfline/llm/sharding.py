@@ -24,7 +24,7 @@ from shelfline.llm.common import stored, unused
 BITS = 12  # a round counts at most 2 ** BITS ranges for each splitter
 KEY_BITS = 60  # of each of the two hashes
 TOLERANCE = 0.001  # of a shard
-ROWS_PER_BUCKET = 200_000
+ROWS_PER_BUCKET = 20_000
 
 Splitter = tuple[int, int]  # the first key of a shard: (text hash, id hash)
 
