@@ -12,18 +12,20 @@ and only edges and piece ends are counted in the texts.  Where a phrase always
 continues into the same longer one, the path does not branch: it is compacted,
 and only the longer phrase is reported.
 
-A phrase is at most as frequent as its rarest word.  Words are counted first,
-and rare ones end a path, which spares most edges and changes no count that is
-asked for.  The frequent words are kept as a bitmap of fixed size; a rare word
-that it lets through costs time and nothing else.
+A phrase is at most as frequent as its rarest pair of words.  Words and pairs
+are counted first, and rare pairs end a path, which spares most edges and changes
+no count that is asked for.  The frequent pairs are kept as a bitmap of fixed
+size; a rare pair that it lets through costs time and nothing else.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 BITMAP_BITS = 26  # 8 MB
-RUNS_PER_TASK = 400_000  # different runs a task counts before it emits them
+PHRASES_PER_TASK = 400_000  # different ones that a task counts before it emits them
+CHUNK = 1 << 20  # bytes of a text that are split into words at once
 TOP_GROUPS = 16
 
 # A-Z to lower case, tabs to spaces, the ends of pieces to line feeds.
@@ -45,94 +48,109 @@ _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r",
     b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9,
 )
+_END = b"."  # stands for the end of a piece among words
 
+# Phrases to count, from a part of a text in the language with the given key.
+Phrases = Callable[[bytes, int], Iterator[Iterable[bytes]]]
 
-class _Frequent(dict):
-    """Whether words of one language are in the bitmap; remembers its answers."""
 
-    def __init__(self, lang: bytes, bitmap: bytes):
-        super().__init__()
-        self.seed, self.bitmap = zlib.crc32(lang + b" "), bitmap
+def _chunks(text: bytes) -> Iterator[bytes]:
+    """A text in plain form, cut at ends of pieces."""
+    text, start = text.translate(_PLAIN), 0
+    while start < len(text):
+        end = text.find(b"\n", start + CHUNK)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
 
-    def __missing__(self, word: bytes) -> bool:
-        if len(self) >= RUNS_PER_TASK:
-            self.clear()
-        slot = zlib.crc32(word, self.seed) & ((1 << BITMAP_BITS) - 1)
-        answer = self[word] = bool(self.bitmap[slot >> 3] >> (slot & 7) & 1)
-        return answer
 
+def _pairs(words: list[bytes]) -> Iterator[bytes]:
+    return map(b" ".join, zip(words, words[1:]))
 
-def _paths(text: bytes, frequent: _Frequent | None) -> Iterator[list[bytes]]:
-    """The pieces of a text as lists of words, cut at words that are not frequent."""
-    for piece in text.translate(_PLAIN).split(b"\n"):
+
+def words_and_pairs(chunk: bytes, key: int) -> Iterator[Iterable[bytes]]:
+    """All words, all pairs of neighbours in a piece, and the empty phrase once a word."""
+    for piece in chunk.split(b"\n"):
         words = piece.split()
-        if frequent is None:
-            yield words
-            continue
-        path = []
-        for word in words:
-            if frequent[word]:
-                path.append(word)
-            elif path:
-                yield path
-                path = []
-        yield path
-
-
-def count_runs(docs: DataFrame, width: int, bitmap: bytes | None = None) -> DataFrame:
-    """How often each run of ``width`` words starts in a path: lang, run, n.
-
-    The last words of a path start runs that are shorter.  Counts are combined
-    within tasks only; equal runs can have several rows.
+        yield words
+        yield _pairs(words)
+        yield repeat(b"", len(words))
+
+
+def path_runs(bitmap: np.ndarray, width: int) -> Phrases:
+    """The runs of ``width`` words along paths of frequent pairs.
+
+    The last words of a path start runs that are shorter.
+    """
+
+    def runs(chunk: bytes, key: int) -> Iterator[Iterable[bytes]]:
+        words = chunk.replace(b"\n", b" " + _END + b" ").split()
+        slots = np.fromiter(map(zlib.crc32, _pairs(words), repeat(key)), np.uint32) % (1 << BITMAP_BITS)
+        path: list[bytes] = []
+        last = -1
+        for k in np.flatnonzero(bitmap[slots >> 3] >> (slots & 7) & 1).tolist():
+            if words[k] == _END or words[k + 1] == _END:
+                continue
+            if k != last + 1 or not path:
+                yield [b" ".join(path[i : i + width]) for i in range(len(path) - 1)]
+                path = [words[k]]
+            path.append(words[k + 1])
+            last = k
+        yield [b" ".join(path[i : i + width]) for i in range(len(path) - 1)]
+
+    return runs
+
+
+def count_phrases(docs: DataFrame, phrases: Phrases) -> DataFrame:
+    """How often ``phrases`` finds each phrase: lang, phrase, n.
+
+    Counts are combined within tasks only; a phrase can have several rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent: dict[bytes, _Frequent] = {}
         counts: dict[bytes, Counter] = defaultdict(Counter)
 
-        def emitted() -> Iterator[pa.RecordBatch]:
-            for lang, runs in counts.items():
-                columns = [[lang] * len(runs), list(runs), list(runs.values())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))],
-                    ["lang", "run", "n"],
-                )
-            counts.clear()
+        def emitted(lang: bytes) -> pa.RecordBatch:
+            found = counts.pop(lang)
+            columns = [[lang] * len(found), list(found), list(found.values())]
+            kinds = (pa.binary(), pa.binary(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if bitmap is not None and lang not in frequent:
-                    frequent[lang] = _Frequent(lang, bitmap)
-                runs = counts[lang]
-                for path in _paths(text, frequent.get(lang)):
-                    if width == 1:
-                        runs.update(path)
-                    else:
-                        runs.update([b" ".join(path[k : k + width]) for k in range(len(path))])
-            if sum(map(len, counts.values())) >= RUNS_PER_TASK:
-                yield from emitted()
-        yield from emitted()
-
+            for lang, text in zip(*batch.columns):
+                lang = lang.as_py()
+                key = zlib.crc32(lang + b" ")
+                for chunk in _chunks(text.as_py()):
+                    for some in phrases(chunk, key):
+                        counts[lang].update(some)
+                        if len(counts[lang]) >= PHRASES_PER_TASK // 4:
+                            yield emitted(lang)
+            if sum(map(len, counts.values())) >= PHRASES_PER_TASK:
+                yield from map(emitted, list(counts))
+        yield from map(emitted, list(counts))
+
+    names = ["lang", "phrase", "n"]
     texts = docs.select(
         F.coalesce("lang", F.lit(NO_LANGUAGE)).cast("binary"), F.coalesce("text", F.lit("")).cast("binary")
     )
-    return texts.mapInArrow(count, "lang binary, run binary, n long").select(
-        F.col("lang").cast("string"), F.col("run").cast("string"), "n"
+    return texts.mapInArrow(count, "lang binary, phrase binary, n long").select(
+        F.col("lang").cast("string"), F.col("phrase").cast("string"), "n"
     )
 
 
-def word_bitmap(words: DataFrame) -> bytes:
-    """One bit for each hash that a word of ``words`` (lang, run) has."""
-    slot = F.crc32(F.concat_ws(" ", "lang", "run").cast("binary")).bitwiseAND((1 << BITMAP_BITS) - 1)
+def bitmap_of(phrases: DataFrame) -> np.ndarray:
+    """One bit for each hash that a phrase of ``phrases`` (lang, phrase) has."""
+    text = F.concat(F.col("lang"), F.lit(" "), F.col("phrase")).cast("binary")
+    slot = F.crc32(text) % (1 << BITMAP_BITS)
     parts = (
-        words.select(slot.alias("slot"))
+        phrases.select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 15).alias("part"))
-        .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << 15) - 1)).alias("bits"))
+        .agg(F.bitmap_construct_agg(F.col("slot") % (1 << 15)).alias("bits"))
     )
-    bitmap = bytearray(1 << BITMAP_BITS - 3)
+    bitmap = np.zeros((1 << BITMAP_BITS - 15, 1 << 12), np.uint8)
     for part, bits in parts.collect():  # at most 2 ** (BITMAP_BITS - 15) rows of 4 KB
-        bitmap[part << 12 : part + 1 << 12] = bits
-    return bytes(bitmap)
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
 def _part(phrase: Column, n: Column) -> Column:
@@ -140,18 +158,16 @@ def _part(phrase: Column, n: Column) -> Column:
     return F.call_function("substring_index", phrase, F.lit(" "), n)
 
 
-def phrase_counts(runs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """lang, phrase, words and n of all phrases with ``min_count`` occurrences or more.
+def flows(runs: DataFrame) -> DataFrame:
+    """lang, phrase and n of all phrases of two words or more.
 
     Each counted run flows into all phrases that it begins with.
     """
-    n_words = F.size(F.split("run", " "))
+    n_words = F.size(F.split("phrase", " "))
     return (
-        runs.select("lang", "run", "n", F.explode(F.sequence(F.lit(1), n_words)).alias("words"))
-        .select("lang", _part(F.col("run"), F.col("words")).alias("phrase"), "words", "n")
-        .groupBy("lang", "phrase", "words")
+        runs.select("lang", "phrase", "n", F.explode(F.sequence(F.lit(2), n_words)).alias("words"))
+        .groupBy("lang", _part(F.col("phrase"), F.col("words")).alias("phrase"))
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
     )
 
 
@@ -234,11 +250,17 @@ def find_collocations(
     phrase, its count a, the counts l and r of the parts it falls into most
     easily, the language's number of words n, and score.
     """
-    words = stored(
-        count_runs(docs, 1).groupBy("lang", "run").agg(F.sum("n").alias("n")), "words"
+    frequent = F.col("n") >= min_count
+    counted = count_phrases(docs, words_and_pairs).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    known = stored(counted.where(frequent | (F.col("phrase") == "")), "words-and-pairs")
+    is_pair = F.contains("phrase", F.lit(" "))
+    runs = path_runs(bitmap_of(known.where(is_pair)), MAX_WORDS)
+    words = known.where(~is_pair & frequent & (F.col("phrase") != ""))
+    counts = stored(
+        flows(count_phrases(docs, runs)).where(frequent).union(words)
+        .withColumn("words", F.size(F.split("phrase", " "))),
+        "phrases",
     )
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    bitmap = word_bitmap(words.where(F.col("n") >= min_count))
-    counts = stored(phrase_counts(count_runs(docs, MAX_WORDS, bitmap), min_count), "phrases")
     kept = compacted(counts.where("words > 1"), percent)
+    totals = known.where("phrase = ''").select("lang", "n")
     return top_phrases(scored(kept, counts, totals), top)

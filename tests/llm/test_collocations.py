@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 from texts import ODD, prose, table
 
@@ -63,12 +64,21 @@ def test_all_phrases(spark):
     check(docs.repartition(5), rows, 3, percent=60, top=40)
 
 
-def test_tasks_that_emit_often_and_a_full_bitmap(spark, monkeypatch):
+def test_full_bitmap_and_tasks_that_emit_often(spark, monkeypatch):
     docs, rows = corpus(spark)
-    monkeypatch.setattr(collocations, "word_bitmap", lambda words: b"\xff" * (1 << collocations.BITMAP_BITS - 3))
+    full = np.full(1 << collocations.BITMAP_BITS - 3, 255, np.uint8)
+    monkeypatch.setattr(collocations, "bitmap_of", lambda pairs: full)
     check(docs, rows, 5)
 
 
+def test_chunks_end_with_pieces(monkeypatch):
+    text = b"One two, three four.\tFive six\r\n" * 40
+    whole = [list(x) for part in collocations._chunks(text) for x in collocations.words_and_pairs(part, 0)]
+    monkeypatch.setattr(collocations, "CHUNK", 7)
+    parts = [list(x) for part in collocations._chunks(text) for x in collocations.words_and_pairs(part, 0)]
+    assert [x for x in parts if x] == [x for x in whole if x]
+
+
 def test_scores_beyond_64_bits(spark):
     counts = spark.createDataFrame(
         [("x", "a", 1, 10**13), ("x", "b", 1, 10**13 - 1), ("x", "a b", 2, 10**13 - 7)], "lang string, phrase string, words int, n long"
