@@ -3,9 +3,8 @@
 Shingles and seeds outnumber documents a hundredfold, and one Spark row for
 each would multiply the size of a shuffle.  Instead a task gathers the keys of
 many owners, sorts them into key ranges (buckets), and emits one row per bucket
-with the keys, owners and positions as binary columns.  Keys are sorted, and a
-row holds ``step`` bytes for the distance of a key to the one before it; where
-that is too far, a new row begins.  Few keys in a task need wider steps.
+with the keys, owners and positions as binary columns.  Keys are sorted and held
+as distances from the one before, in as many bytes as the row's widest needs.
 """
 
 from __future__ import annotations
@@ -39,14 +38,22 @@ def _wide(raw: bytes, n: int) -> np.ndarray:
     return np.frombuffer(raw, f"<u{len(raw) // n}").astype(np.int64) if raw else np.zeros(n, np.int64)
 
 
-def _keys(raw: bytes, step: int) -> np.ndarray:
-    steps = np.zeros((1 + (len(raw) - 8) // step, 8), np.uint8)
-    steps[0] = np.frombuffer(raw[:8], np.uint8)
-    steps[1:, :step] = np.frombuffer(raw[8:], np.uint8).reshape(-1, step)
+def _packed(steps: np.ndarray) -> bytes:
+    """Distances between keys: a byte with their width, and the distances."""
+    width = -(-int(steps[1:].max(initial=1)).bit_length() // 8)
+    parts = steps.astype("<u8").view(np.uint8).reshape(-1, 8)
+    return bytes([width]) + parts[0].tobytes() + parts[1:, :width].tobytes()
+
+
+def _keys(raw: bytes) -> np.ndarray:
+    width = raw[0]
+    steps = np.zeros((1 + (len(raw) - 9) // width, 8), np.uint8)
+    steps[0] = np.frombuffer(raw[1:9], np.uint8)
+    steps[1:, :width] = np.frombuffer(raw[9:], np.uint8).reshape(-1, width)
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def _rows(gathered: list[Owned], buckets: int, step: int) -> pa.RecordBatch:
+def _rows(gathered: list[Owned], buckets: int) -> pa.RecordBatch:
     keys = np.concatenate([k for _, k, _ in gathered])
     places = np.concatenate([p for _, _, p in gathered]).astype(np.int32)
     which = np.repeat(np.arange(len(gathered), dtype=np.int32), [len(k) for _, k, _ in gathered])
@@ -54,16 +61,14 @@ def _rows(gathered: list[Owned], buckets: int, step: int) -> pa.RecordBatch:
     order = np.argsort(keys, kind="stable")
     keys, places, which = keys[order], places[order], which[order]
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    steps = np.diff(keys, prepend=keys[:1])
-    starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (steps[1:] >= 1 << 8 * step)])
-    short = steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :step]
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
     out: dict[str, list] = {"bucket": [], "owners": [], "which": [], "keys": [], "places": []}
     for a, b in zip(starts, np.r_[starts[1:], len(keys)]):
         used, local = np.unique(which[a:b], return_inverse=True)
         out["bucket"].append(int(bucket[a]))
         out["owners"].append(owners[used].tobytes())
         out["which"].append(_narrow(local))
-        out["keys"].append(keys[a].tobytes() + short[a + 1 : b].tobytes())
+        out["keys"].append(_packed(np.r_[keys[a], np.diff(keys[a:b])]))
         out["places"].append(_narrow(places[a:b]) if places[a:b].any() else b"")
     kinds = [pa.int32(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays(
@@ -72,7 +77,7 @@ def _rows(gathered: list[Owned], buckets: int, step: int) -> pa.RecordBatch:
 
 
 def bucketed(
-    docs: DataFrame, owned: Callable[[Iterator[pa.RecordBatch]], Iterator[Owned]], buckets: int, step: int = 6
+    docs: DataFrame, owned: Callable[[Iterator[pa.RecordBatch]], Iterator[Owned]], buckets: int
 ) -> DataFrame:
     """The keys that ``owned`` draws from ``docs``, one row per bucket and gathering."""
 
@@ -83,17 +88,17 @@ def bucketed(
                 gathered.append(item)
                 n += len(item[1])
             if n >= KEYS_PER_ROW_SET:
-                yield _rows(gathered, buckets, step)
+                yield _rows(gathered, buckets)
                 gathered, n = [], 0
         if gathered:
-            yield _rows(gathered, buckets, step)
+            yield _rows(gathered, buckets)
 
     return docs.mapInArrow(emit, SCHEMA)
 
 
-def opened(rows: pd.DataFrame, step: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def opened(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(keys, owners, places) of the rows of one bucket."""
-    keys = [_keys(x, step) for x in rows["keys"]]
+    keys = [_keys(x) for x in rows["keys"]]
     owners = [
         np.frombuffer(o, np.int64)[_wide(w, len(k))]
         for o, w, k in zip(rows["owners"], rows["which"], keys)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import SPACES, n_words, stored
+from shelfline.llm.common import SPACES, n_words, stored, unused
 
 MIN_WORDS = 25
 
@@ -171,27 +171,32 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     whole becomes empty; a NULL text stays NULL.  Other columns pass through.
     """
     in_doc = Window.partitionBy("doc").orderBy("nth")
+    doc, cuts, n = (unused(docs, x) for x in ("doc", "cuts", "n"))
     ranges = (
         later_copies(docs, min_words)
         .withColumn("_run", F.col("nth") - F.row_number().over(in_doc))
         .groupBy("doc", "_run")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col("doc").alias("_doc"))
-        .agg(F.collect_list(F.struct("first", "last")).alias("_cuts"), F.sum("n").alias("_n"))
+        .groupBy(F.col("doc").alias(doc))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(cuts), F.sum("n").alias(n))
     )
-    left = F.filter(
-        F.split("text", "\n"),
-        lambda _, i: ~F.exists("_cuts", lambda r: i.between(r["first"], r["last"])),
+    lines = F.split("text", "\n")
+    # The lines between each cut and the one before it, and those after the last.
+    after = lambda i: F.when(i == 0, 0).otherwise(F.get(cuts, i - 1)["last"] + 1)
+    until = lambda i: F.coalesce(F.get(cuts, i)["first"], F.size(lines))
+    left = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), F.size(cuts)), lambda i: F.slice(lines, after(i) + 1, until(i) - after(i))
+        )
     )
     return (
         docs.drop("n_deleted")
-        .withColumn("_key", document_key())
-        .join(ranges, F.col("_key") == F.col("_doc"), "left")
+        .join(ranges, document_key() == F.col(doc), "left")
         .withColumns(
             {
-                "text": F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-                "n_deleted": F.coalesce("_n", F.lit(0)).cast("long"),
+                "text": F.when(F.col(cuts).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
+                "n_deleted": F.coalesce(n, F.lit(0)).cast("long"),
             }
         )
-        .drop("_key", "_doc", "_cuts", "_n")
+        .drop(doc, cuts, n)
     )

@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.common import n_words, stored
+from shelfline.llm.common import n_words, stored, unused
+from shelfline.operators.sizing import broadcast_if_small
 
 # Weights of the sources in code-point order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5  # size of the mix against the size of all documents
 MAX_EPOCHS = 2  # no source is repeated more often than this
 ROWS_PER_BUCKET = 200_000
+MAX_BROADCAST_SOURCES = 100_000  # rows of five numbers and a name
 SYMBOLS = "#*$%&|<>"
 
 
@@ -93,13 +95,12 @@ def mixing_plan(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     ``cutoff``.  The document at the edge of the budget is taken when more than
     half of it fits.
     """
-    drawn = stored(
-        with_draws(docs, seed).where("_size > 0").select("source", "_size", "_key"), "mix-sizes"
-    )
+    drawn = stored(with_draws(docs, seed).select("source", "_size", "_key"), "mix-sizes")
+    has_words = F.col("_size") > 0
     sizes = drawn.groupBy("source").agg(
         F.sum("_size").alias("source_size"),
-        F.count(F.lit(1)).alias("_docs"),
-        F.avg("_key").alias("_mean"),
+        F.count_if(has_words).alias("_docs"),
+        F.avg(F.when(has_words, F.col("_key"))).alias("_mean"),
     )
     plan = (
         source_targets(sizes.select("source", "source_size"), **shares)
@@ -110,11 +111,13 @@ def mixing_plan(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
         .join(sizes, F.col("_source").eqNullSafe(F.col("source")))
         .drop("_source")
     )
+    plan = broadcast_if_small(stored(plan, "mix-targets"), MAX_BROADCAST_SOURCES)
     # Buckets of about equal size: the keys of a source are near exponential.
     share = F.lit(1.0) - F.exp(-F.col("_key") / F.col("_mean"))
     n_buckets = F.floor(F.col("_docs") / ROWS_PER_BUCKET) + 1
     placed = (
-        drawn.withColumnRenamed("source", "_source")
+        drawn.where(has_words)
+        .withColumnRenamed("source", "_source")
         .join(plan, F.col("_source").eqNullSafe(F.col("source")))
         .select("source", "_rest", "_size", "_key", F.floor(share * n_buckets).alias("_bucket"))
     )
@@ -150,21 +153,19 @@ def mix(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     source without words has the target 0.  A NULL source is a source of its
     own.  Repeated rows are taken or left together.  Other columns pass through.
     """
-    plan = mixing_plan(docs, seed, **shares).select(
-        F.col("source").alias("_source"), "source_size", "target", "epochs", "cutoff"
-    )
+    name = unused(docs, "source")
+    docs = docs.drop("source_size", "target", "epochs", "cutoff", "size", "copies", "taken")
+    plan = stored(mixing_plan(docs, seed, **shares), "mix-plan").withColumnRenamed("source", name)
     copies = F.col("epochs") + F.coalesce((F.col("_key") <= F.col("cutoff")).cast("long"), F.lit(0))
     return (
-        with_draws(docs.drop("source_size", "target", "epochs", "cutoff", "size"), seed)
-        .join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+        with_draws(docs, seed)
+        .join(broadcast_if_small(plan, MAX_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col(name)), "left")
         .withColumns(
             {
                 "size": F.col("_size"),
-                "source_size": F.coalesce("source_size", F.lit(0)).cast("long"),
-                "target": F.coalesce("target", F.lit(0.0)),
                 "copies": F.when(F.col("_size") > 0, copies).otherwise(0).cast("long"),
             }
         )
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .drop("_source", "_size", "_key", "epochs", "cutoff")
+        .drop(name, "_size", "_key", "epochs", "cutoff")
     )

@@ -19,6 +19,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from shelfline.llm.common import stored
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 # How the vocabulary's byte-pair encoding splits a text first.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Written out in a text, this is one id and no ordinary text.
@@ -38,8 +40,9 @@ RANK_BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@cache
 def load_encoding(folder: str):
-    """The byte-level BPE of the vocabulary file in ``folder``."""
+    """The byte-level BPE of the vocabulary file in ``folder``, loaded once by a process."""
     import tiktoken
 
     with open(os.path.join(folder, VOCABULARY), "rb") as lines:
@@ -47,6 +50,23 @@ def load_encoding(folder: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@cache
+def load_tokenizer(folder: str):
+    """The same vocabulary in a library that is slower and takes any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a text and ``END_OF_TEXT``."""
+    try:
+        ids = load_encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a very long run of white space is too much for its pattern search
+        ids = load_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_OF_TEXT).astype("<u4")
+
+
 def cut(length: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; only the first can be short."""
     first = length % size
@@ -66,11 +86,10 @@ def token_pieces(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(folder)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                ids = token_ids(text.as_py() or "", folder)
                 for k, (start, length) in enumerate(cut(len(ids), size)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[start : start + length])))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

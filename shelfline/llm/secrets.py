@@ -188,13 +188,20 @@ def text_secrets(text: str, raw: bytes, limits: dict[tuple[str, int], int]) -> l
     if tokens:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
         spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-        wide = len(text) != len(raw)
+        taken = bytearray(len(text))
+        for _, start, end in spans:
+            taken[start:end] = b"\1" * (end - start)
+        chars = None  # code points up to each byte, where they are not the same
+        if len(text) != len(raw):
+            chars = np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80, dtype=np.int32)
         for start, end in tokens:
             group = _group(raw[start:end])
             if group and group[2] >= limits.get(group[:2], P_STEPS + 1):
-                at = len(raw[:start].decode()) if wide else start
-                if all(at + end - start <= s or e <= at for _, s, e in spans):
-                    spans.append(("random", at, at + end - start))
+                at = start if chars is None else int(chars[start]) - 1
+                until = at + end - start
+                if taken.find(1, at, until) < 0:
+                    taken[at:until] = b"\1" * (end - start)
+                    spans.append(("random", at, until))
     order = (*BASE_KINDS, "random")
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 

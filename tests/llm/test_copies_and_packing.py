@@ -7,10 +7,11 @@ import zlib
 
 import numpy as np
 import plain
+from pyspark.sql import functions as F
 from texts import ODD, prose, table
 from tokenizers import Tokenizer
 
-from shelfline.llm import exact_dedup, jaccard_join, mixing, packing
+from shelfline.llm import buckets, exact_dedup, jaccard_join, mixing, packing
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -103,6 +104,22 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_sources_without_words_have_a_weight(spark):
+    texts, sources = ["", *[prose(k, 10) for k in range(300)]], ["a", *["b", "c", "d"] * 100]
+    docs = table(spark, texts, sources).withColumn("_source", F.lit("x"))
+    targets = {r.source: round(r.target) for r in mixing.mix(docs).collect()}
+    assert targets == {"a": 0, "b": 1667, "c": 833, "d": 2000}
+
+
+def test_poor_texts_are_drawn_less_often(spark):
+    texts = [f"{prose(k, 20)} {'#' * 300 if k % 2 else 'plain words'}" for k in range(2000)]
+    docs = table(spark, texts, ["a", *["b"] * 1999])
+    # Source b is taken once or twice, and what is taken twice is drawn.
+    taken = [r for r in mixing.mix(docs, total_share=1.4).collect() if r.source == "b" and r.copies == 2]
+    clean = sum("#" not in r.text for r in taken)
+    assert len(taken) > 500 and clean > 0.65 * len(taken)
+
+
 def test_sums_over_many_key_ranges(spark, monkeypatch):
     docs = table(spark, [prose(k, 30) for k in range(300)])
     whole = {tuple(r) for r in mixing.mixing_plan(docs).collect()}
@@ -110,6 +127,24 @@ def test_sums_over_many_key_ranges(spark, monkeypatch):
     assert {tuple(r) for r in mixing.mixing_plan(docs).collect()} == whole
 
 
+def test_texts_that_the_fast_encoding_refuses():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n" * 1_000_000 + "b"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(text, folder).tolist() == [*ids, 0]
+
+
+def test_key_rows_do_not_depend_on_how_few_keys_a_task_has():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 50, 1600, 100_000):
+        keys = np.sort(rng.integers(0, 2**64, n, np.uint64, endpoint=False))
+        rows = buckets._rows([(7, keys, np.arange(n))], 2).to_pandas()
+        assert len(rows) <= 2
+        found, owners, places = buckets.opened(rows)
+        assert found.tolist() == keys.tolist() and set(owners) == {7} and places.tolist() == list(range(n))
+
+
 def test_packing_round_trip(spark):
     rows = [*enumerate(ODD, 1), *((k, prose(k, 5 * k)) for k in range(100, 200)), (3, "again"), (None, "no id")]
     rows += [(300, "one <|endoftext|> two<|endoftext|><|endoftext|>\nthree"), (301, "<|endoftext|>"), (302, "<|endoftext |>")]
