@@ -68,12 +68,14 @@ def _too_long(col: str, limit: int) -> Column:
     return F.count_if(F.length(col) > limit)
 
 
-def check_integrity(cat: Catalog) -> DataFrame:
+def check_integrity(cat: Catalog, within: Catalog | None = None) -> DataFrame:
     """Violation counts of all 23 catalog constraints, zeros included.
 
-    Columns: table_name, rule, n_violations.
+    ``within`` is the catalog that references lead to, where ``cat`` holds only
+    rows that are added to it.  Columns: table_name, rule, n_violations.
     """
     p, r, c = cat["products"], cat["reviews"], cat["categories"]
+    all_products, all_categories = (within or cat)["products"], (within or cat)["categories"]
     pc, ps = cat["product_categories"], cat["product_similar"]
     parts = [
         _counts(
@@ -95,7 +97,7 @@ def check_integrity(cat: Catalog) -> DataFrame:
                 ("nn_name", F.count_if(F.col("name").isNull())),
             ],
         ),
-        _fk(c, "parent_id", c, "category_id", "categories", "fk_parent"),
+        _fk(c, "parent_id", all_categories, "category_id", "categories", "fk_parent"),
         _counts(
             pc,
             "product_categories",
@@ -104,8 +106,8 @@ def check_integrity(cat: Catalog) -> DataFrame:
                 ("len_asin", _too_long("asin", MAX_ASIN_LENGTH)),
             ],
         ),
-        _fk(pc, "asin", p, "asin", "product_categories", "fk_asin"),
-        _fk(pc, "category_id", c, "category_id", "product_categories", "fk_category"),
+        _fk(pc, "asin", all_products, "asin", "product_categories", "fk_asin"),
+        _fk(pc, "category_id", all_categories, "category_id", "product_categories", "fk_category"),
         _counts(
             ps,
             "product_similar",
@@ -116,8 +118,8 @@ def check_integrity(cat: Catalog) -> DataFrame:
                 ("no_self_edge", F.count_if(F.col("asin") == F.col("similar_asin"))),
             ],
         ),
-        _fk(ps, "asin", p, "asin", "product_similar", "fk_asin"),
-        _fk(ps, "similar_asin", p, "asin", "product_similar", "fk_similar_asin"),
+        _fk(ps, "asin", all_products, "asin", "product_similar", "fk_asin"),
+        _fk(ps, "similar_asin", all_products, "asin", "product_similar", "fk_similar_asin"),
         _counts(
             r,
             "reviews",
@@ -128,7 +130,7 @@ def check_integrity(cat: Catalog) -> DataFrame:
                 ("len_customer_id", _too_long("customer_id", MAX_CUSTOMER_ID_LENGTH)),
             ],
         ),
-        _fk(r, "asin", p, "asin", "reviews", "fk_asin"),
+        _fk(r, "asin", all_products, "asin", "reviews", "fk_asin"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

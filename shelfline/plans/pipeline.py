@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.plans import catalog_checks, reports
 from shelfline.plans.diagnostics import find_bad_records
-from shelfline.plans.ingest import ParsedDump
+from shelfline.plans.ingest import ParsedDump, kept_asins, similar_mentions
 from shelfline.plans.integrity import check_integrity, row_counts
 from shelfline.plans.normalize import (
     build_catalog,
@@ -36,15 +36,15 @@ class LoadRejected(RuntimeError):
     """The dump breaks a load rule or the built catalog breaks a constraint."""
 
 
-def _reject_bad_records(dump: ParsedDump) -> None:
+def reject_bad_records(dump: ParsedDump) -> None:
     bad = find_bad_records(dump).limit(20).collect()
     if bad:
         sample = ", ".join(f"{r.record_line_id}:{r.rule}" for r in bad)
         raise LoadRejected(f"dump has records that abort the load: {sample}")
 
 
-def _reject_violations(tables: dict[str, DataFrame]) -> None:
-    broken = check_integrity(tables).where(F.col("n_violations") > 0).collect()
+def _reject_violations(tables: dict[str, DataFrame], within: dict[str, DataFrame] | None = None) -> None:
+    broken = check_integrity(tables, within).where(F.col("n_violations") > 0).collect()
     if broken:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.n_violations}" for r in broken)
         raise LoadRejected(f"catalog constraints violated: {detail}")
@@ -80,7 +80,7 @@ def load_catalog(
     spark = meta_lines.sparkSession
     dump = ParsedDump(meta_lines, encoding).persist()
     try:
-        _reject_bad_records(dump)
+        reject_bad_records(dump)
         n_records = dump.kept.count()
         staged = _stage_checked(
             spark, build_catalog(dump, chain_paths=chain_paths), root, None
@@ -94,7 +94,7 @@ def load_catalog(
     return counts.unionByName(records)
 
 
-def _dump_token(meta_lines: DataFrame) -> str:
+def dump_token(meta_lines: DataFrame) -> str:
     """Identity of a dump: its line count, id range and a content checksum."""
     row = meta_lines.agg(
         F.count(F.lit(1)).alias("n"),
@@ -106,72 +106,105 @@ def _dump_token(meta_lines: DataFrame) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def commit_change(
+    spark: SparkSession,
+    root: str,
+    base: dict,
+    added: dict[str, DataFrame],
+    given_up: dict[str, list[str]] | None = None,
+    source: str | None = None,
+    *,
+    check: bool = True,
+    **notes: str,
+) -> dict[str, DataFrame]:
+    """Change the catalog of commit ``base`` and return its new tables.
+
+    Only the rows ``added`` to each table are written; ``given_up`` names the
+    stored files that a table leaves out from now on.  With ``check``, rows that
+    break a constraint stop the change.  Any failure, also that another commit
+    came first, leaves the catalog as it was.
+    """
+    version = store.stage_tables(added, root)
+    try:
+        parts, given_up = store.table_parts(base), given_up or {}
+        new = {n: f"{store.VERSIONS}/{version}/{n}" for n in added}
+        if check:
+            rows = {n: store.open_parts(spark, root, n, store.Parts((path,))) for n, path in new.items()}
+        for n, path in new.items():
+            without = (*parts[n].without, *given_up.get(n, []))
+            parts[n] = store.Parts((*parts[n].folders, path), without)
+        changed = {n: store.open_parts(spark, root, n, p) for n, p in parts.items()}
+        if check:
+            _reject_violations(rows, changed)
+        store.commit_catalog(spark, root, version, source, tables=parts, after=base, **notes)
+    except Exception:
+        store.discard_version(spark, root, version)
+        raise
+    return changed
+
+
 def merge_dump(meta_lines: DataFrame, root: str, *, encoding: str = LATIN1) -> DataFrame:
     """Insert a new dump into the committed catalog under ``root``.
 
-    Existing rows never change.  New product and review ids continue after
-    the catalog's largest; every kept record uses a number even when its ASIN
-    is already present.  New ASINs, new category ids, every dump review and
-    the distinct union of links and edges (edges whose target is a merged
-    product) are added.  The merged catalog is committed as a new version
-    that lists the dumps merged so far, so rerunning a merge that already
-    committed changes nothing, also after later merges.  Returns the merged products.
+    Existing rows never change and are not written again.  New product and review
+    ids continue after the catalog's largest; every kept record uses a number even
+    when its ASIN is already present.  New ASINs, new category ids, every dump
+    review, and the links and edges that the catalog lacks (edges whose target is
+    a merged product) are added.  The commit lists the dumps merged so far, so
+    rerunning a merge that already committed changes nothing, also after later
+    merges.  Returns the merged products.
     """
     spark = meta_lines.sparkSession
-    token = _dump_token(meta_lines)
-    latest = store.latest_commit(spark, root)
-    if latest is not None and token in latest.get("sources", []):
-        current = store.read_catalog(spark, root)
-        return current["products"].select(
-            "product_id", "asin", "title", "group_name", "salesrank"
-        )
-    cat = store.read_catalog(spark, root)
+    columns = ["product_id", "asin", "title", "group_name", "salesrank"]
+    base = store.latest_commit(spark, root)
+    cat = store.read_catalog(spark, root) if base is None else store.open_commit(spark, root, base)
+    token = dump_token(meta_lines)
+    if token in base.get("sources", []):
+        return cat["products"].select(*columns)
     dump = ParsedDump(meta_lines, encoding).persist()
     try:
-        _reject_bad_records(dump)
-        ids = cat["products"].agg(F.max("product_id")).first()[0] or 0
-        rids = cat["reviews"].agg(F.max("review_id")).first()[0] or 0
-        old_products = cat["products"]
-        new_products = dedupe_products(dump, start=ids + 1).join(
-            old_products.select("asin"), "asin", "left_anti"
-        )
-        products = old_products.unionByName(
-            new_products.select(*old_products.columns)
-        )
-        new_categories = dedupe_categories(category_edges(dump)).join(
-            cat["categories"].select("category_id"), "category_id", "left_anti"
-        )
-        categories = cat["categories"].unionByName(new_categories)
-        reviews = cat["reviews"].unionByName(
-            flatten_reviews(dump, start=rids + 1).select(*cat["reviews"].columns)
-        )
-        links = cat["product_categories"].unionByName(link_product_categories(dump)).distinct()
-        dump_edges = (
-            dump.kept.select("asin", F.explode("similar").alias("similar_asin"))
+        reject_bad_records(dump)
+        last_product = cat["products"].agg(F.max("product_id")).first()[0] or 0
+        last_review = cat["reviews"].agg(F.max("review_id")).first()[0] or 0
+        known = cat["products"].select("asin")
+        products = dedupe_products(dump, start=last_product + 1).join(known, "asin", "left_anti")
+        targets = known.union(kept_asins(dump.kept)).withColumnRenamed("asin", "similar_asin")
+        added = {
+            "products": products.select(*cat["products"].columns),
+            "reviews": flatten_reviews(dump, start=last_review + 1),
+            "categories": dedupe_categories(category_edges(dump)).join(
+                cat["categories"].select("category_id"), "category_id", "left_anti"
+            ),
+            "product_categories": link_product_categories(dump).join(
+                cat["product_categories"], ["asin", "category_id"], "left_anti"
+            ),
+            "product_similar": similar_mentions(dump.kept)
             .distinct()
-            .join(
-                products.select(F.col("asin").alias("similar_asin")),
-                "similar_asin",
-                "left_semi",
-            )
-            .select("asin", "similar_asin")
-        )
-        edges = cat["product_similar"].unionByName(dump_edges).distinct()
-        staged = _stage_checked(
-            spark,
-            {
-                "products": products,
-                "reviews": reviews,
-                "categories": categories,
-                "product_categories": links,
-                "product_similar": edges,
-            },
-            root,
-            token,
-        )
+            .join(targets, "similar_asin", "left_semi")
+            .join(cat["product_similar"], ["asin", "similar_asin"], "left_anti"),
+        }
+        merged = commit_change(spark, root, base, added, source=token)
     finally:
         dump.unpersist()
-    return staged["products"].select("product_id", "asin", "title", "group_name", "salesrank")
+    return merged["products"].select(*columns)
+
+
+def compact_catalog(spark: SparkSession, root: str) -> None:
+    """Write the tables that changes have spread over several folders into one each."""
+    base = store.latest_commit(spark, root)
+    cat = store.read_catalog(spark, root) if base is None else store.open_commit(spark, root, base)
+    parts = store.table_parts(base)
+    spread = {n: cat[n] for n, p in parts.items() if len(p.folders) > 1 or p.without}
+    if not spread:
+        return
+    version = store.stage_tables(spread, root)
+    parts |= {n: store.Parts((f"{store.VERSIONS}/{version}/{n}",)) for n in spread}
+    notes = {k: base[k] for k in ("refreshed",) if k in base}
+    try:
+        store.commit_catalog(spark, root, version, tables=parts, after=base, merged=base.get("sources", []), **notes)
+    except Exception:
+        store.discard_version(spark, root, version)
+        raise
 
 
 def busiest_product(reviews: DataFrame) -> str | None:

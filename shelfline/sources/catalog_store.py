@@ -13,8 +13,10 @@ the version named by the highest commit, so they see either the old or the
 new catalog, never a mix; a write that stops half way leaves an uncommitted
 version folder that no reader opens.
 
-A commit can also name tables that stay where they are, so a change to two
-tables writes two tables.
+A table can be spread over several folders.  A commit lists them, with the files
+in them that the table has given up, so a change writes new rows and the files
+that lose rows, and everything else stays where it is.  Such a change names the
+commit it was built on, and fails if another one has followed since.
 
 Reviews are written globally sorted by product, the other tables hash
 partitioned by their key and sorted within each file; either way the same
@@ -25,7 +27,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +47,21 @@ class IncompleteCatalogError(RuntimeError):
     """The catalog has no completion marker or a table breaks the schema."""
 
 
+class OverlappingCommitError(RuntimeError):
+    """The catalog has changed since the tables for a commit were read."""
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Where a table is stored: Parquet folders, and names of files in them to leave out.
+
+    Folders below the catalog root are relative to it.
+    """
+
+    folders: tuple[str, ...]
+    without: tuple[str, ...] = ()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,14 +91,16 @@ def _commit_numbers(spark: SparkSession, root: str) -> list[int]:
 def latest_commit(spark: SparkSession, root: str) -> dict | None:
     """The highest readable commit of a catalog root (``seq``, ``version``, ``sources``...).
 
-    A commit file that is empty or broken was never completed and is skipped.
+    ``next`` is the number of a commit that follows it.  A commit file that is empty
+    or broken was never completed and is skipped.
     """
-    for seq in _commit_numbers(spark, root):
+    numbers = _commit_numbers(spark, root)
+    for seq in numbers:
         try:
             info = json.loads(_read_text(spark, f"{root}/{COMMITS}/{seq:020d}"))
         except ValueError:
             continue
-        return info | {"seq": seq}
+        return info | {"seq": seq, "next": numbers[0] + 1}
     return None
 
 
@@ -116,26 +137,18 @@ def _write_table(name: str, df: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").parquet(path)
 
 
-def stage_catalog(
-    tables: dict[str, DataFrame], root: str, unchanged: dict[str, str] | None = None
-) -> str:
-    """Write tables into a new, not yet committed version folder.
+def stage_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write the given tables into a new, not yet committed version folder.
 
-    ``unchanged`` gives the Parquet folders of tables that are not written; all
-    others of the five must be in ``tables``.  The tables are independent, so their writes are submitted as concurrent
+    The tables are independent, so their writes are submitted as concurrent
     Spark jobs; the version is only usable once all of them have finished, and
     is removed if one of them fails.
     """
-    to_write = [n for n in CATALOG_TABLES if n not in (unchanged or {})]
-    missing = [n for n in to_write if n not in tables]
-    if missing:
-        raise ValueError(f"catalog tables missing: {missing}")
     version = uuid.uuid4().hex
     try:
         with ThreadPoolExecutor(max_workers=len(CATALOG_TABLES)) as pool:
             futures = [
-                pool.submit(_write_table, n, tables[n], version_path(root, version, n))
-                for n in to_write
+                pool.submit(_write_table, n, df, version_path(root, version, n)) for n, df in tables.items()
             ]
             for f in futures:
                 f.result()
@@ -145,11 +158,50 @@ def stage_catalog(
     return version
 
 
+def stage_catalog(
+    tables: dict[str, DataFrame], root: str, unchanged: dict[str, str] | None = None
+) -> str:
+    """Write a catalog's tables into a new, not yet committed version folder.
+
+    ``unchanged`` gives the Parquet folders of tables that are not written; all
+    others of the five must be in ``tables``.
+    """
+    to_write = [n for n in CATALOG_TABLES if n not in (unchanged or {})]
+    missing = [n for n in to_write if n not in tables]
+    if missing:
+        raise ValueError(f"catalog tables missing: {missing}")
+    return stage_tables({n: tables[n] for n in to_write}, root)
+
+
 def version_path(root: str, version: str, table: str | None = None) -> str:
     base = f"{root.rstrip('/')}/{VERSIONS}/{version}"
     return base if table is None else f"{base}/{table}"
 
 
+def table_parts(commit: dict) -> dict[str, Parts]:
+    """The parts of every table of a commit."""
+    own = {n: Parts((f"{VERSIONS}/{commit['version']}/{n}",)) for n in CATALOG_TABLES}
+    own |= {n: Parts((path,)) for n, path in commit.get("unchanged", {}).items()}
+    stored = commit.get("tables", {})
+    return own | {n: Parts(tuple(p["folders"]), tuple(p["without"])) for n, p in stored.items()}
+
+
+def open_parts(spark: SparkSession, root: str, name: str, parts: Parts) -> DataFrame:
+    """One table under its fixed schema; raises ``IncompleteCatalogError`` if it has another."""
+    paths = [p if "/" in p and (":" in p or p[0] == "/") else f"{root.rstrip('/')}/{p}" for p in parts.folders]
+    fields = {}
+    for path in paths:
+        stored = spark.read.parquet(path).schema
+        _check_schema(name, stored)
+        fields |= {f.name: f for f in stored.fields}
+    fixed = CATALOG_SCHEMAS[name]
+    schema = StructType(list(fixed.fields) + [f for n, f in fields.items() if n not in fixed.fieldNames()])
+    df = spark.read.schema(schema).parquet(*paths)
+    if parts.without:
+        df = df.where(~F.col("_metadata.file_name").isin(*parts.without))
+    return df
+
+
 def open_version(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
     """The tables of one version folder, committed or not."""
     return {n: spark.read.parquet(version_path(root, version, n)) for n in CATALOG_TABLES}
@@ -161,20 +213,55 @@ def commit_catalog(
     version: str,
     source: str | None = None,
     unchanged: dict[str, str] | None = None,
+    *,
+    tables: dict[str, Parts] | None = None,
+    after: dict | None = None,
+    merged: list[str] | None = None,
+    **notes: str,
 ) -> None:
     """Make a staged version the current catalog (the completion marker).
 
     ``source`` names a dump merged into the catalog; the commit lists all dumps
-    merged since the last full load.  ``unchanged`` is that of ``stage_catalog``.
+    merged since the last full load, or ``merged`` if given.  ``unchanged`` is that of ``stage_catalog``.
+    ``tables`` gives the parts of tables that are more than the version's folder.
+    With ``after``, the commit that the change was built on, the commit fails with
+    ``OverlappingCommitError`` if there is a later one.  ``notes`` are kept with it.
     """
     root = root.rstrip("/")
-    latest = latest_commit(spark, root) or {}
-    info = {"version": version, "sources": [], "unchanged": unchanged or {}}
+    latest = after or latest_commit(spark, root) or {}
+    info = {"version": version, "sources": merged or [], "unchanged": unchanged or {}, **notes}
+    info["tables"] = {n: asdict(p) for n, p in (tables or {}).items()}
     if source is not None:
         info["sources"] = [*latest.get("sources", []), source]
     if latest:
         info["parent"] = latest["version"]
-    _create_commit(spark, root, max(_commit_numbers(spark, root), default=0) + 1, info)
+    if after is None:
+        _create_commit(spark, root, max(_commit_numbers(spark, root), default=0) + 1, info)
+        return
+    try:
+        _create_commit(spark, root, after["next"], info)
+    except Exception as error:
+        if after["next"] in _commit_numbers(spark, root):
+            raise OverlappingCommitError(f"{root} has changed since commit {after['seq']}") from error
+        raise
+
+
+def changed_files(table: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Names of the stored files of ``table`` that have rows which ``keep`` takes out.
+
+    Rows are counted by file before and after, so only the columns that ``keep``
+    looks at are read, and a name and a count for each file reach the driver.
+    """
+    named = table.withColumn("_file", F.col("_metadata.file_name"))
+    before, after = (
+        dict(map(tuple, df.groupBy("_file").agg(F.count(F.lit(1))).collect())) for df in (named, keep(named))
+    )
+    return sorted(f for f, n in before.items() if after.get(f) != n)
+
+
+def rows_of_files(table: DataFrame, files: list[str]) -> DataFrame:
+    """The rows of a stored table that are in the named files."""
+    return table.where(F.col("_metadata.file_name").isin(*files) if files else F.lit(False))
 
 
 def discard_version(spark: SparkSession, root: str, version: str) -> None:
@@ -239,18 +326,12 @@ def read_catalog(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     latest = latest_commit(spark, root)
     if latest is None:
         raise IncompleteCatalogError(f"no committed catalog under {root}")
-    elsewhere = latest.get("unchanged", {})
-    out = {}
-    for name in CATALOG_TABLES:
-        path = elsewhere.get(name) or version_path(root, latest["version"], name)
-        stored = spark.read.parquet(path).schema
-        _check_schema(name, stored)
-        schema = StructType(
-            list(CATALOG_SCHEMAS[name].fields)
-            + [f for f in stored.fields if f.name not in CATALOG_SCHEMAS[name].fieldNames()]
-        )
-        out[name] = spark.read.schema(schema).parquet(path)
-    return out
+    return open_commit(spark, root, latest)
+
+
+def open_commit(spark: SparkSession, root: str, commit: dict) -> dict[str, DataFrame]:
+    """The five tables of a commit, also of one that others have followed."""
+    return {n: open_parts(spark, root, n, p) for n, p in table_parts(commit).items()}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
