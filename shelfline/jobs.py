@@ -18,6 +18,7 @@ from shelfline.plans import normalize as norm
 from shelfline.plans import products as product_plans
 from shelfline.plans import reports, trends
 from shelfline.plans.ingest import ParsedDump
+from shelfline.plans.refresh import refresh_catalog
 from shelfline.schema import CATALOG_TABLES
 from shelfline.session import scratch_path
 from shelfline.sources import catalog_store as store
@@ -358,6 +359,11 @@ def merge_dump_into_catalog(spark: SparkSession, root: str, catalog_root: str) -
     return pipeline.merge_dump(read_table(spark, root, "meta_lines"), catalog_root)
 
 
+def refresh_catalog_from_dump(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
+    """Replace, add and delete products of a committed catalog by the folder's dump."""
+    return refresh_catalog(read_table(spark, root, "meta_lines"), catalog_root)
+
+
 # -- approximate reports ----------------------------------------------------
 
 
