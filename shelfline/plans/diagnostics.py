@@ -106,42 +106,28 @@ def find_bad_records(dump: ParsedDump) -> DataFrame:
     """
     kept = dump.kept
     toks = F.col("toks")
+    n, number = F.size(toks), lambda k: parse_int(token(toks, k))
     parsed_date = F.try_to_date(token(toks, 0), "yyyy-M-d")
-    reviews = (
-        dump.lines.where(F.col("kind") == d.KIND_REVIEW)
-        .select(
-            "record_line_id",
-            F.size(toks).alias("n"),
-            F.when(F.year(parsed_date) >= 1, parsed_date).alias("review_date"),
-            token(toks, 2).alias("customer_id"),
-            parse_int(token(toks, 4)).alias("rating"),
-            parse_int(token(toks, 6)).alias("votes"),
-            parse_int(token(toks, 8)).alias("helpful"),
+    broken = F.array_compact(
+        F.array(
+            F.when(n < 9, F.lit(RULE_REVIEW_SHORT)),
+            F.when(
+                ((n >= 5) & number(4).isNull())
+                | ((n >= 7) & number(6).isNull())
+                | ((n >= 9) & number(8).isNull()),
+                F.lit(RULE_REVIEW_NUMBER),
+            ),
+            F.when(parsed_date.isNull() | (F.year(parsed_date) < 1), F.lit(RULE_REVIEW_DATE)),
+            F.when(F.length(token(toks, 2)) > MAX_CUSTOMER_ID_LENGTH, F.lit(RULE_LONG_KEY)),
         )
-        .join(kept.select("record_line_id", "asin"), "record_line_id")
     )
-    n = F.col("n")
-    review_rules = reviews.select(
-        "record_line_id",
-        "asin",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(n < 9, F.lit(RULE_REVIEW_SHORT)),
-                    F.when(
-                        ((n >= 5) & F.col("rating").isNull())
-                        | ((n >= 7) & F.col("votes").isNull())
-                        | ((n >= 9) & F.col("helpful").isNull()),
-                        F.lit(RULE_REVIEW_NUMBER),
-                    ),
-                    F.when(F.col("review_date").isNull(), F.lit(RULE_REVIEW_DATE)),
-                    F.when(
-                        F.length("customer_id") > MAX_CUSTOMER_ID_LENGTH,
-                        F.lit(RULE_LONG_KEY),
-                    ),
-                )
-            )
-        ).alias("rule"),
+    # Lines are tested where they are; only those that break a rule meet their record.
+    review_rules = (
+        dump.lines.where(F.col("kind") == d.KIND_REVIEW)
+        .select("record_line_id", F.explode(broken).alias("rule"))
+        .distinct()
+        .join(kept.select("record_line_id", "asin"), "record_line_id")
+        .select("record_line_id", "asin", "rule")
     )
     path_rules = (
         dump.paths()

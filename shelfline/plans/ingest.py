@@ -30,6 +30,7 @@ from shelfline.functions.text import (
     token,
 )
 from shelfline.operators.ordered import bucket_of, choose_bucket_layout, number_rows
+from shelfline.session import remove_folder, scratch_path
 from shelfline.sources import dump as d
 
 REVIEW_STRUCT = (
@@ -314,7 +315,7 @@ class ParsedDump:
     Building one is lazy apart from one small aggregate: without an explicit
     ``bucket_width`` the width of the ordered buckets and the partition count
     of their shuffle are chosen from the span and count of ``line_id`` and the
-    cluster's parallelism.  ``persist()`` keeps the
+    cluster's parallelism.  ``persist()`` stores the
     labelled lines for jobs that read them several times (a full load reads
     them five times).
     """
@@ -329,7 +330,9 @@ class ParsedDump:
         partitions = None
         if bucket_width is None:
             bucket_width, partitions = choose_bucket_layout(meta_lines, "line_id")
+        self.spark = meta_lines.sparkSession
         self.bucket_width = bucket_width
+        self._stored: list[str] = []  # folders made by persist()
         self.lines = d.record_lines(
             meta_lines, encoding, bucket_width=bucket_width, partitions=partitions
         )
@@ -337,30 +340,28 @@ class ParsedDump:
         self._keyed: DataFrame | None = None
 
     def persist(self) -> "ParsedDump":
-        """Keep the labelled lines (with their record keys) and the record summary.
+        """Store the parsed lines, for jobs that read them several times.
 
-        The record keys are computed from two branches over the lines; the
-        lines are cached while the keyed lines are materialised, so the
-        dump is scanned, shuffled and decoded once, then only the keyed copy
-        is kept.
+        Lines with their record's keys, and the record summary, are written to the
+        shared checkpoint folder once.  Nothing of the dump's size stays on the
+        executors, and a lost one takes no parsed lines with it.
         """
-        from pyspark import StorageLevel
-
-        base = self.lines.persist(StorageLevel.MEMORY_AND_DISK)
-        keyed = with_record_keys(base, self.bucket_width).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        keyed.count()
-        base.unpersist()
-        self._keyed = keyed
-        self.lines = keyed
-        self._summary = self.summary.persist(StorageLevel.MEMORY_AND_DISK)
+        keyed = self._store(with_record_keys(self.lines, self.bucket_width), "record-lines")
+        self.lines = self._keyed = keyed
+        self._summary = self._store(self.summary, "records")
         return self
 
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(df.sparkSession, name)
+        self._stored.append(path)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     def unpersist(self) -> None:
-        self.lines.unpersist()
-        if self._summary is not None:
-            self._summary.unpersist()
+        """Remove what ``persist`` stored."""
+        for path in self._stored:
+            remove_folder(self.spark, path)
+        self._stored = []
 
     @property
     def summary(self) -> DataFrame:

@@ -42,6 +42,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made with ``scratch_path`` in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 # Settings the jobs are designed for at scale.  Adaptive execution re-plans
 # from measured shuffle sizes: it coalesces small partitions, splits skewed
 # join partitions (a product or customer holding a large share of reviews),
