@@ -50,9 +50,10 @@ def _reject_violations(tables: dict[str, DataFrame], within: dict[str, DataFrame
         raise LoadRejected(f"catalog constraints violated: {detail}")
 
 
-def _stage_checked(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, source: str | None
+def replace_catalog(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, **notes: object
 ) -> dict[str, DataFrame]:
+    """Write, check and commit five new tables; ``notes`` are kept with the commit."""
     version = store.stage_catalog(tables, root)
     try:
         staged = store.open_version(spark, root, version)
@@ -60,7 +61,7 @@ def _stage_checked(
     except Exception:
         store.discard_version(spark, root, version)
         raise
-    store.commit_catalog(spark, root, version, source)
+    store.commit_catalog(spark, root, version, **notes)
     return staged
 
 
@@ -82,9 +83,7 @@ def load_catalog(
     try:
         reject_bad_records(dump)
         n_records = dump.kept.count()
-        staged = _stage_checked(
-            spark, build_catalog(dump, chain_paths=chain_paths), root, None
-        )
+        staged = replace_catalog(spark, build_catalog(dump, chain_paths=chain_paths), root)
     finally:
         dump.unpersist()
     counts = row_counts(staged, CATALOG_TABLES)
@@ -115,7 +114,7 @@ def commit_change(
     source: str | None = None,
     *,
     check: bool = True,
-    **notes: str,
+    **notes: object,
 ) -> dict[str, DataFrame]:
     """Change the catalog of commit ``base`` and return its new tables.
 
@@ -143,6 +142,38 @@ def commit_change(
     return changed
 
 
+def rows_to_add(
+    dump: ParsedDump,
+    cat: dict[str, DataFrame],
+    first_product_id: int,
+    first_review_id: int,
+    mentions: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """What a dump adds to a catalog whose rows all stay, by table.
+
+    New ASINs, new category ids, every review, and the links and edges that the
+    catalog lacks.  Edges come from ``mentions`` (asin, similar_asin; the dump's by
+    default) where the target is a product of either.
+    """
+    known = cat["products"].select("asin")
+    targets = known.union(kept_asins(dump.kept)).withColumnRenamed("asin", "similar_asin")
+    products = dedupe_products(dump, start=first_product_id).join(known, "asin", "left_anti")
+    mentions = similar_mentions(dump.kept) if mentions is None else mentions
+    return {
+        "products": products.select(*cat["products"].columns),
+        "reviews": flatten_reviews(dump, start=first_review_id),
+        "categories": dedupe_categories(category_edges(dump)).join(
+            cat["categories"].select("category_id"), "category_id", "left_anti"
+        ),
+        "product_categories": link_product_categories(dump).join(
+            cat["product_categories"], ["asin", "category_id"], "left_anti"
+        ),
+        "product_similar": mentions.distinct()
+        .join(targets, "similar_asin", "left_semi")
+        .join(cat["product_similar"], ["asin", "similar_asin"], "left_anti"),
+    }
+
+
 def merge_dump(meta_lines: DataFrame, root: str, *, encoding: str = LATIN1) -> DataFrame:
     """Insert a new dump into the committed catalog under ``root``.
 
@@ -166,23 +197,7 @@ def merge_dump(meta_lines: DataFrame, root: str, *, encoding: str = LATIN1) -> D
         reject_bad_records(dump)
         last_product = cat["products"].agg(F.max("product_id")).first()[0] or 0
         last_review = cat["reviews"].agg(F.max("review_id")).first()[0] or 0
-        known = cat["products"].select("asin")
-        products = dedupe_products(dump, start=last_product + 1).join(known, "asin", "left_anti")
-        targets = known.union(kept_asins(dump.kept)).withColumnRenamed("asin", "similar_asin")
-        added = {
-            "products": products.select(*cat["products"].columns),
-            "reviews": flatten_reviews(dump, start=last_review + 1),
-            "categories": dedupe_categories(category_edges(dump)).join(
-                cat["categories"].select("category_id"), "category_id", "left_anti"
-            ),
-            "product_categories": link_product_categories(dump).join(
-                cat["product_categories"], ["asin", "category_id"], "left_anti"
-            ),
-            "product_similar": similar_mentions(dump.kept)
-            .distinct()
-            .join(targets, "similar_asin", "left_semi")
-            .join(cat["product_similar"], ["asin", "similar_asin"], "left_anti"),
-        }
+        added = rows_to_add(dump, cat, last_product + 1, last_review + 1)
         merged = commit_change(spark, root, base, added, source=token)
     finally:
         dump.unpersist()

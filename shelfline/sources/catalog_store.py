@@ -217,7 +217,7 @@ def commit_catalog(
     tables: dict[str, Parts] | None = None,
     after: dict | None = None,
     merged: list[str] | None = None,
-    **notes: str,
+    **notes: object,
 ) -> None:
     """Make a staged version the current catalog (the completion marker).
 

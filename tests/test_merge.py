@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from dumps import EDGE_DUMP, META_LINES_DDL, dump_rows
 from shelfline.plans.pipeline import load_catalog, merge_dump
 from shelfline.sources import catalog_store as store
@@ -54,8 +56,28 @@ def test_merge(spark, scratch):
     assert ("010", "001") in {tuple(r) for r in cat["product_similar"].collect()}
     assert ("010", "777") not in {tuple(r) for r in cat["product_similar"].collect()}
 
+    # Only new rows were written: the old folder stays, the new one has two reviews.
+    old, added = store.table_parts(store.latest_commit(spark, root))["reviews"].folders
+    assert spark.read.parquet(f"{root}/{old}").count() == n_old_reviews
+    assert spark.read.parquet(f"{root}/{added}").count() == 2
+
     # Running the same merge again commits nothing new and adds no review.
     commit = store.latest_commit(spark, root)
     merge_dump(new, root).collect()
     assert store.latest_commit(spark, root) == commit
     assert store.read_catalog(spark, root)["reviews"].count() == n_old_reviews + 2
+
+
+def test_overlapping_merges_lose_nothing(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "catalog")
+    load_catalog(spark.createDataFrame(dump_rows(EDGE_DUMP, "a.txt"), META_LINES_DDL), root)
+    base, latest = store.latest_commit(spark, root), store.latest_commit
+    first = spark.createDataFrame(dump_rows(NEW_DUMP, "b.txt", 1000), META_LINES_DDL)
+    second = spark.createDataFrame(dump_rows(NEW_DUMP.replace("010", "020"), "c.txt", 2000), META_LINES_DDL)
+    merge_dump(first, root)
+    # The second merge read the catalog before the first committed.
+    monkeypatch.setattr(store, "latest_commit", lambda *_: base)
+    with pytest.raises(store.OverlappingCommitError):
+        merge_dump(second, root)
+    monkeypatch.setattr(store, "latest_commit", latest)
+    assert {"010", "020"} <= {r.asin for r in merge_dump(second, root).collect()}

@@ -33,6 +33,41 @@ def test_stream_joins_records_cut_between_files(spark, scratch, cut):
     assert rows(spark, f"{scratch}/streamed") == rows(spark, f"{scratch}/loaded")
 
 
+def test_stream_takes_in_batches_as_they_arrive(spark, scratch):
+    """Each file adds to the catalog; later targets release edges; late lines are put in their place."""
+    more = EDGE_DUMP.replace("Id:   ", "Id:   9").replace("ASIN: 00", "ASIN: 09").replace("similar: 1  001", "similar: 2  001  777")
+    whole = spark.createDataFrame(
+        dump_rows(EDGE_DUMP, "a.txt") + dump_rows(more + "\nId: 777\nASIN: 777\n  title: t\n  group: g\n", "b.txt", 1000), META_LINES_DDL
+    ).coalesce(1)
+    state, target, folder = f"{scratch}/state", f"{scratch}/streamed", f"{scratch}/incoming"
+    versions = []
+    for low, high in ((0, 20), (20, 1015), (1030, 2000), (1015, 1030)):
+        whole.where(f"line_id >= {low} AND line_id < {high}").write.mode("append").parquet(folder)
+        stream_dump.stream_load(spark, folder, state, target, refresh_every=1)
+        versions.append(store.table_parts(store.latest_commit(spark, target))["reviews"].folders)
+    pipeline.load_catalog(whole, f"{scratch}/loaded")
+    assert rows(spark, target) == rows(spark, f"{scratch}/loaded")
+    # Late lines had everything loaded anew; the record that was open then was added.
+    assert len(versions[-1]) == 2 and not set(versions[-1]) & set(versions[-2])
+    # Nothing new: nothing is written.
+    commit = store.latest_commit(spark, target)
+    stream_dump.refresh_catalog(spark, state, target)
+    assert store.latest_commit(spark, target) == commit
+
+
+def test_stream_adds_to_stored_tables(spark, scratch):
+    whole = lines(spark, EDGE_DUMP).coalesce(1)
+    state = f"{scratch}/state"
+    for n, part in enumerate((whole.where("line_id < 24"), whole.where("line_id >= 24"))):
+        part.write.parquet(f"{state}/lines/batch_id={n}/attempt=a")
+        stream_dump.advance_catalog(spark, state, f"{scratch}/streamed")
+    stream_dump.refresh_catalog(spark, state, f"{scratch}/streamed")
+    pipeline.load_catalog(whole, f"{scratch}/loaded")
+    assert rows(spark, f"{scratch}/streamed") == rows(spark, f"{scratch}/loaded")
+    parts = store.table_parts(store.latest_commit(spark, f"{scratch}/streamed"))
+    assert len(parts["reviews"].folders) == 3
+
+
 def test_broken_marker_is_skipped(spark, scratch):
     pipeline.load_catalog(lines(spark, EDGE_DUMP), scratch)
     before = rows(spark, scratch)
