@@ -7,13 +7,16 @@ same order, and each letter in between only weakens the likeness.
 A kernel machine would compare every sentence with every training sentence.
 Nyström's method compares it with a few landmarks instead: words, and stems that
 insults are inflected from, that are much more frequent in toxic training
-documents.  A sentence's likeness to a
+documents.  Each one is taken for the toxic documents that the others leave
+uncovered, so that a rare language has its own.  A sentence's likeness to a
 landmark is that of its best word, the likenesses become a plain vector, and a
 linear machine separates these vectors.
 
 Labels exist for documents, not sentences.  Every sentence of a clean document
 is a clean example; of a toxic one, each sentence with a word like a landmark is
-a toxic example.  A document scores as its worst sentence.
+a toxic example.  A document scores by its worst sentence, by all that is toxic
+in it and by how dense that is: some insults look like words that long texts
+have by chance.
 """
 
 from __future__ import annotations
@@ -30,8 +33,13 @@ from pyspark.sql import functions as F
 
 LETTERS = 3  # letters of a shared subsequence
 DECAY = 0.6  # what a letter in between leaves of the likeness
-LEAST = 0.35  # likeness below which two words count as unlike
+LEAST = 0.1  # likeness below which two words count as unlike
 LONGEST = 24  # longer words are compared in overlapping parts
+SHORTEST = 2  # letters of the shortest insult
+START = "^^"  # stands before a word's first letter: insults are inflected at their end
+SHARPNESS = 3  # power of the likeness: a power of a kernel is a kernel
+RISE = 7  # how many times more frequent a landmark is in toxic documents, at least
+SURPRISE = 20  # G statistic that chance reaches once in 100,000 stems
 MAX_CACHED = 1_000_000
 HELD_OUT = 2
 
@@ -84,17 +92,20 @@ class Likeness(dict):
 
     def __init__(self, landmarks: list[str]):
         super().__init__()
-        self.codes = letters(landmarks) if landmarks else np.zeros((0, 1), np.int32)
+        self.codes = letters([START + x for x in landmarks]) if landmarks else np.zeros((0, 1), np.int32)
         self.own = subsequence_kernel(self.codes, self.codes)
-        self.bits = letter_bits(self.codes)
+        self.bits = letter_bits(self.codes[:, len(START) :])
         self.missing = np.array([len(set(x)) // 6 for x in landmarks], int)
 
     @staticmethod
     def parts(raw: bytes) -> list[str]:
-        """The letters of a word, in overlapping parts if there are many."""
+        """The letters of a word after its start sign, in overlapping parts if there are many."""
         word = re.sub(r"[\W\d_]+", "", raw.decode("utf-8", "replace").lower())
+        if len(word) < SHORTEST:
+            return []
+        word = START + word
         if len(word) <= LONGEST:
-            return [word] if len(word) >= LETTERS else []
+            return [word]
         return [word[k : k + LONGEST] for k in range(0, len(word) - LONGEST // 2, LONGEST // 2)]
 
     def learn(self, words: set[bytes]) -> None:
@@ -117,7 +128,7 @@ class Likeness(dict):
             some, which = which_part[at : at + 4096], which_mark[at : at + 4096]
             codes = letters([parts[k] for k in some])
             both = subsequence_kernel(codes, self.codes[which])
-            likeness = np.minimum(both / np.maximum(self.own[which], 1e-9), 1)
+            likeness = np.minimum(both / np.maximum(self.own[which], 1e-9), 1) ** SHARPNESS
             for k in np.flatnonzero(likeness >= LEAST):
                 found, mark = self[owners[some[k]]], int(which[k])
                 found[mark] = max(found.get(mark, 0.0), float(likeness[k]))
@@ -164,43 +175,88 @@ def _batches(texts: pd.Series, likeness: Likeness) -> Iterator[bytes]:
         yield from block
 
 
+def document_traits(sentences: np.ndarray, weights: np.ndarray, n_words: int) -> list[float]:
+    """What a document is scored by: its worst sentence, all of them, and these per 100 words."""
+    toxic = np.maximum(sentences @ weights, 0)
+    total = toxic.sum()
+    return [toxic.max(initial=0.0), np.log1p(total), np.log1p(100 * total / (n_words + 50))]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     landmarks: list[str]
     weights: np.ndarray  # on likenesses: the map of Nyström's method is multiplied in
-    bias: float
-    slope: float
+    trait_weights: np.ndarray
     offset: float
 
-    def score(self, vectors: np.ndarray) -> float:
-        margin = float((vectors @ self.weights).max(initial=0.0)) + self.bias
-        return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
+    def score(self, raw: bytes, likeness: Likeness) -> float:
+        traits = document_traits(
+            sentence_vectors(raw, likeness, len(self.landmarks)), self.weights, len(raw.split())
+        )
+        return float(_probability(traits @ self.trait_weights + self.offset))
+
 
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
-def _svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, steps: int = 1500) -> tuple[np.ndarray, float]:
-    """Linear machine with a squared hinge loss; both classes weigh the same."""
-    w, b = np.zeros(x.shape[1]), 0.0
-    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    rate = 1 / (1 + 2 * cost * (1 + (x**2).sum(1).max(initial=0)))
+
+def _svm(x: np.ndarray, y: np.ndarray, cost: float = 100.0, steps: int = 50) -> np.ndarray:
+    """Linear machine with a squared hinge loss, by Newton's method; both classes weigh the same."""
+    x = np.c_[x, np.ones(len(x))]
+    share = 2 * cost * np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
+    keep_small = np.diag(np.r_[np.ones(x.shape[1] - 1), 1e-6])
+    w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
+    for _ in range(steps):
+        near = x[inside] * share[inside, None]
+        w = np.linalg.solve(keep_small + near.T @ x[inside], near.T @ y[inside])
+        before, inside = inside, y * (x @ w) < 1
+        if (before == inside).all():
+            break
+    return w[:-1]
+
+
+def _logistic(x: np.ndarray, toxic: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and offset that turn traits into probabilities."""
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    z = np.c_[(x - mean) / spread, np.ones(len(x))]
+    w = np.zeros(z.shape[1])
     for _ in range(steps):
-        slack = share * np.maximum(0, 1 - y * (x @ w + b)) * y
-        w = w - rate * (w - 2 * cost * x.T @ slack)
-        b += rate * 2 * cost * slack.sum()
-    return w, b
+        p = _probability(z @ w)
+        bend = (z * (p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(len(w))
+        w += np.linalg.solve(bend, z.T @ (toxic - p) - 0.1 * w)
+    return w[:-1] / spread, float(w[-1] - (w[:-1] / spread) @ mean)
 
 
-def _calibrated(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins into probabilities."""
-    a, b = 1.0, 0.0
-    target = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    for _ in range(3000):
-        miss = target - 1 / (1 + np.exp(-np.clip(a * margins + b, -30, 30)))
-        a, b = a + 2 * (miss * margins).mean(), b + 2 * miss.mean()
-    return max(a, 1e-3), b
+def choose_landmarks(found: pd.DataFrame, n_bad: int, n_good: int) -> list[str]:
+    """Stems that together cover the toxic documents, the most useful first.
+
+    ``found`` has a row per stem and toxic document: word, doc_id, good (clean
+    documents with the stem).  A document that has k landmarks already counts
+    0.5 ** k; clean documents count against a stem.  Ends when no stem adds as
+    much as three documents, or one in 200 of many.
+    """
+    if found.empty:
+        return []
+    found = found.sort_values(["word", "doc_id"])
+    which, words = pd.factorize(found["word"])
+    docs, _ = pd.factorize(found["doc_id"])
+    against = 2 * found.groupby("word", sort=True)["good"].first().to_numpy() * n_bad / n_good
+    open_, value = np.ones(len(words), bool), np.ones(docs.max() + 1)
+    landmarks: list[str] = []
+    while open_.any():
+        gain = np.where(open_, np.bincount(which, value[docs]) - against, -np.inf).round(6)
+        # Of equal ones the longest, which says most.
+        best = max(np.flatnonzero(gain == gain.max()), key=lambda k: (len(words[k]), words[k]))
+        if gain[best] < max(3, n_bad / 200):
+            break
+        landmarks.append(words[best])
+        value[docs[which == best]] /= 2
+        open_ &= [not (w.startswith(words[best]) or words[best].startswith(w)) for w in words]
+    return landmarks
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 5_000, n_landmarks: int = 32
+    docs: DataFrame, labels: DataFrame, max_labels: int = 5_000
 ) -> ToxicityModel:
     """Learn from documents that ``labels`` (doc_id, toxic) marks.
 
@@ -218,29 +274,31 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", ""))
     # Whole words, and their first letters as stems.
-    stems = F.transform(F.sequence(F.lit(LETTERS + 1), F.lit(7)), lambda k: F.substring("word", 1, k))
-    known = (
+    prefixes = F.transform(F.sequence(F.lit(LETTERS), F.lit(7)), lambda k: F.substring("word", 1, k))
+    stems = (
         texts.select("doc_id", "toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word"))
-        .where(F.length("word").between(LETTERS + 1, LONGEST))
-        .select("doc_id", "toxic", F.explode(F.array_append(stems, F.col("word"))).alias("word"))
+        .where(F.length("word").between(SHORTEST, LONGEST))
+        .select("doc_id", "toxic", F.explode(F.array_append(prefixes, F.col("word"))).alias("word"))
         .distinct()
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     )
     sizes = chosen.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     n_bad, n_good = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
-    nothing = ToxicityModel([], np.zeros(0), 0.0, 1.0, -3.0)
+    nothing = ToxicityModel([], np.zeros(0), np.zeros(3), -3.0)
     if not n_bad or not n_good:
         return nothing
-    often = (F.col("bad") + 0.5) / n_bad
-    rise = F.log(often / ((F.col("n") - F.col("bad") + 0.5) / n_good))
-    top = known.where((F.col("bad") >= max(3, n_bad / 100)) & (rise > 2)).orderBy(
-        (often * rise).desc(), F.length("word").desc(), "word"
-    ).limit(40 * n_landmarks).collect()
-    landmarks: list[str] = []
-    for word in (r.word for r in top):
-        if not any(word.startswith(x) or x.startswith(word) for x in landmarks) and len(landmarks) < n_landmarks:
-            landmarks.append(word)
+    # Much more frequent in toxic documents, and too often so for chance (a G-test).
+    bad, good = F.col("bad"), F.col("good")
+    expected = (bad + good) / (n_bad + n_good)
+    in_good = F.when(good > 0, good * F.log(good / (n_good * expected))).otherwise(0)
+    surprise = 2 * (bad * F.log(bad / (n_bad * expected)) + in_good)
+    telling = (
+        stems.groupBy("word")
+        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .where(bad >= 3)
+        .where(((bad + 0.5) / n_bad > RISE * (good + 0.5) / n_good) & (surprise > SURPRISE))
+    )
+    found = stems.where("toxic = 1").join(telling, "word").select("word", "doc_id", "good").toPandas()
+    landmarks = choose_landmarks(found, n_bad, n_good)
     if not landmarks:
         return nothing
     n = len(landmarks)
@@ -248,12 +306,16 @@ def fit_toxicity(
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         likeness = Likeness(landmarks)
         for batch in batches:
-            rows = [sentence_vectors(t, likeness, n).ravel().tolist() for t in _batches(batch["text"], likeness)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "v": rows})
+            rows = [
+                (sentence_vectors(t, likeness, n).ravel().tolist(), len(t.split()))
+                for t in _batches(batch["text"], likeness)
+            ]
+            v, n_words = zip(*rows) if rows else ((), ())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "v": v, "n_words": n_words})
 
     rows = (
         texts.select("doc_id", "toxic", F.col("text").cast("binary"))
-        .mapInPandas(vectors, "doc_id long, toxic int, v array<double>")
+        .mapInPandas(vectors, "doc_id long, toxic int, v array<double>, n_words long")
         .dropDuplicates(["doc_id"])
         .toPandas()
         .sort_values("doc_id")
@@ -267,10 +329,10 @@ def fit_toxicity(
     nystroem = vectors_ / np.sqrt(np.maximum(values, 0.05)) @ vectors_.T
     clean = np.concatenate([s for s, bad in zip(sentences, toxic) if not bad]) @ nystroem
     suspect = np.concatenate([s[s.any(axis=1)] for s, bad in zip(sentences, toxic) if bad]) @ nystroem
-    w, bias = _svm(np.concatenate([suspect, clean]), np.r_[np.ones(len(suspect)), -np.ones(len(clean))])
+    w = _svm(np.concatenate([suspect, clean]), np.r_[np.ones(len(suspect)), -np.ones(len(clean))])
     weights = nystroem @ w
-    margins = np.array([max((s @ weights).max(), 0.0) for s in sentences]) + bias
-    return ToxicityModel(landmarks, weights, bias, *_calibrated(margins, toxic))
+    traits = np.array([document_traits(s, weights, k) for s, k in zip(sentences, rows["n_words"])])
+    return ToxicityModel(landmarks, weights, *_logistic(traits, toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -280,11 +342,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        likeness, n = Likeness(model.landmarks), len(model.landmarks)
+        likeness = Likeness(model.landmarks)
         for batch in batches:
-            yield pd.Series(
-                [model.score(sentence_vectors(t, likeness, n)) for t in _batches(batch, likeness)], dtype=float
-            )
+            yield pd.Series([model.score(t, likeness) for t in _batches(batch, likeness)], dtype=float)
 
     return docs.withColumn(
         "toxicity", F.pandas_udf(scores, "double").asNondeterministic()(F.col("text").cast("binary"))

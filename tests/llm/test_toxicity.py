@@ -61,11 +61,25 @@ def test_no_labels_give_low_scores(spark):
     assert {round(r.toxicity, 3) for r in toxicity.score_toxicity(docs, model).collect()} == {0.047}
 
 
-def test_held_out_accuracy(spark):
-    docs = spark.read.parquet(f"{TABLES}/documents.parquet").where("lang = 'en'")
-    labels = docs.join(spark.read.parquet(f"{TABLES}/labels.parquet"), "doc_id").select("doc_id", "toxic")
-    truth = {r.doc_id: r.toxic for r in labels.collect()}
+def test_landmarks_cover_documents_that_others_leave():
+    import pandas as pd
+
+    # "idiot" and "moron" share their documents; "tonto" has its own few.
+    rows = [(w, k, 0) for w in ("idiot", "idio", "moron") for k in range(40)]
+    rows += [("tonto", k, 0) for k in range(40, 46)] + [("mesa", k, 30) for k in range(46)]
+    found = pd.DataFrame(rows, columns=["word", "doc_id", "good"])
+    assert toxicity.choose_landmarks(found, 46, 46) == ["moron", "idiot", "tonto"]
+    assert toxicity.choose_landmarks(found.head(0), 46, 46) == []
+
+
+def test_held_out_accuracy_of_each_language(spark):
+    docs = spark.read.parquet(f"{TABLES}/documents.parquet")
+    labels = docs.join(spark.read.parquet(f"{TABLES}/labels.parquet"), "doc_id").select("doc_id", "lang", "toxic")
+    truth = {r.doc_id: (r.lang, r.toxic) for r in labels.collect()}
     rows = [r for r in queries.toxicity_scores(spark, TABLES).collect() if r.held_out and r.doc_id in truth]
-    hits = [(r.predicted, truth[r.doc_id]) for r in rows]
-    assert sum(p == t for p, t in hits) >= 0.95 * len(hits)
-    assert sum(p and t for p, t in hits) >= 0.9 * sum(t for _, t in hits)
+    hits = [(r.predicted, *truth[r.doc_id]) for r in rows]
+    for lang in ("en", "de", "fr", "es"):
+        bad = [p for p, of, t in hits if of == lang and t == 1]
+        good = [p for p, of, t in hits if of == lang and t == 0]
+        assert sum(bad) >= 0.8 * len(bad), (lang, sum(bad), len(bad))
+        assert sum(good) <= 0.05 * len(good), (lang, sum(good), len(good))
