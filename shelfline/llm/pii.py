@@ -10,6 +10,8 @@ characters; after that every pattern repeats plain character classes only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,10 @@ BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "
 CONTEXT_BONUS = 0.4
 MIN_SCORE = 0.5
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 128  # spans that are placed in one go
+PAGE = 2_000  # characters that are searched at once for the words around a span
+
 
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches with their places: array of (start, end, value).
@@ -55,25 +61,58 @@ def find_spans(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"))
-    row = "array<struct<start:int,end:int,value:string>>"
-    walked = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), F.array().cast(row).alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-            F.concat(
-                acc["spans"],
-                F.array(
+    found_places = _once(pairs, lambda p: _places(p))
+    return F.when(F.rlike(text, F.lit(pattern)), found_places).otherwise(F.array().cast(SPANS))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _places(pairs: Column) -> Column:
+    """Spans of (gap, value) pairs that follow one another.
+
+    A running sum copies the array it has so far for each element.  So the pairs
+    are walked in blocks, and each block is then moved to its place.
+    """
+    last = F.greatest(F.size(pairs) - 1, F.lit(0))
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(last / BLOCK).cast("int")),
+        lambda b: F.aggregate(
+            F.slice(pairs, b * BLOCK + 1, BLOCK),
+            F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda acc, x: F.struct(
+                (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
+                F.array_append(
+                    acc["spans"],
                     F.struct(
                         (acc["at"] + F.length(x["gap"])).alias("start"),
                         (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
                         x["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+                    ),
+                ).alias("spans"),
+            ),
         ),
-    )["spans"]
-    return F.when(F.rlike(text, F.lit(pattern)), walked).otherwise(F.array().cast(row))
+    )
+    moved = lambda spans, by: F.transform(
+        spans,
+        lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value")),
+    )
+    # Where each block begins; one more entry than there are blocks.
+    begins = lambda walked: F.aggregate(
+        walked, F.array(F.lit(0)), lambda acc, w: F.array_append(acc, F.element_at(acc, -1) + w["at"])
+    )
+    return _once(
+        blocks,
+        lambda walked: F.flatten(
+            F.zip_with(
+                walked,
+                F.slice(begins(walked), F.lit(1), F.size(walked)),
+                lambda w, by: moved(w["spans"], by),
+            )
+        ),
+    )
 
 
 def digits(value: Column) -> Column:
@@ -110,14 +149,21 @@ def mod97(value: Column) -> Column:
     return rest == 1
 
 
-def scored(text: Column, kind: str, spans: Column) -> Column:
-    """Spans of one kind with a score, raised by a context word close by."""
-    start = lambda s: F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1
-    near = lambda s: F.concat(
-        F.substr(text, start(s), s["start"] - start(s) + 1),
-        F.lit(" "),
-        F.substr(text, s["end"] + 1, F.lit(CONTEXT_CHARS)),
-    )
+def scored(pages: Column, kind: str, spans: Column) -> Column:
+    """Spans of one kind with a score, raised by a context word close by.
+
+    ``pages`` are the text in pieces of ``PAGE`` characters: a place in a long
+    string is found by counting from its start, which adds up over many spans.
+    """
+    page = lambda k: F.coalesce(F.get(pages, k), F.lit(""))
+
+    def around(place: Column, before: int, after: int) -> Column:
+        """The characters from ``before`` a place to ``after`` it."""
+        start = F.greatest(place - before, F.lit(0))
+        first = F.floor(start / PAGE).cast("int")
+        return F.substr(F.concat(page(first), page(first + 1)), start - first * PAGE + 1, place + after - start)
+
+    near = lambda s: F.concat(around(s["start"], CONTEXT_CHARS, 0), F.lit(" "), around(s["end"], 0, CONTEXT_CHARS))
     return F.transform(
         spans,
         lambda s: F.struct(
@@ -146,9 +192,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     has_digits = F.rlike(t, F.lit("[0-9]{2}"))
     joined = F.regexp_replace(t, r"(?<=[0-9])[\x20\-](?=[0-9])", SEPARATOR)
     hosts = F.regexp_replace(t, r"(?<=[A-Za-z0-9\-])\.(?=[A-Za-z0-9\-])", DOT)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast(SPANS)
     step = step.withColumns(
         {
+            "_pages": F.regexp_extract_all(t, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)),
             "_email": F.when(F.contains(t, F.lit("@")), find_spans(hosts, EMAIL)).otherwise(none),
             "_ip": F.when(F.rlike(t, F.lit(r"[0-9]\.[0-9]")), find_spans(t, IP)).otherwise(none),
             "_number": F.when(F.rlike(t, F.lit(r"[0-9][\x20\-]?[0-9]")), find_spans(joined, NUMBER)).otherwise(none),
@@ -166,7 +213,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "short_card": F.filter("_number", lambda s: luhn(s["value"], 13, 15)),
         "ssn": F.col("_ssn"),
     }
-    found = F.concat(*[scored(t, kind, spans) for kind, spans in confirmed.items()])
+    found = F.concat(*[scored(F.col("_pages"), kind, spans) for kind, spans in confirmed.items()])
     return step.withColumn("pii", F.filter(found, lambda s: s["score"] >= MIN_SCORE)).drop(
-        "_t", "_email", "_ip", "_number", "_phone", "_iban", "_ssn"
+        "_t", "_pages", "_email", "_ip", "_number", "_phone", "_iban", "_ssn"
     )
