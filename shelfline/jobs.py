@@ -16,7 +16,7 @@ from shelfline.plans import diagnostics as diag
 from shelfline.plans import ingest
 from shelfline.plans import normalize as norm
 from shelfline.plans import products as product_plans
-from shelfline.plans import reports, trends
+from shelfline.plans import reports, together, trends
 from shelfline.plans.ingest import ParsedDump
 from shelfline.plans.refresh import refresh_catalog
 from shelfline.schema import CATALOG_TABLES
@@ -462,6 +462,11 @@ def category_product_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def products_reviewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products that share most reviewers with each product."""
+    return together.products_reviewed_together(read_table(spark, root, "reviews"))
+
+
 def load_catalog_from_text(spark: SparkSession, dump_path: str, out: str | None = None) -> DataFrame:
     """Full-refresh load straight from raw dump text files; rows per table."""
     target = _output(spark, out, "catalog")
