@@ -14,8 +14,8 @@ fixed-width ranges ("buckets"):
 3. a running total or carry over that small bucket table links each bucket to
    the ones before it, and is joined back on the bucket number.
 
-The bucket table has one row per ``bucket_width`` keys, so at 10^12 lines and
-the default width it holds about a million rows; Spark broadcasts it at
+The bucket table has one row per ``bucket_width`` keys, a small fraction of the
+data; Spark broadcasts it at
 run time (adaptive execution) when its measured size allows, and otherwise
 shuffles it with the data it is joined to.
 """
@@ -26,16 +26,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
-# Bounds of a chosen bucket width: a bucket never holds more than
-# MAX_BUCKET_WIDTH consecutive keys (one task's window), and the bucket table
-# stays at span / MAX_BUCKET_WIDTH rows (half a million at 2 * 10^12 keys).
+# Bounds of a chosen bucket width.  Buckets are dealt to tasks by hash, so the
+# widest is a fraction of LINES_PER_PARTITION: a task that draws twice as many
+# buckets as the others still holds a bounded number of lines.
 MIN_BUCKET_WIDTH = 1 << 10
-MAX_BUCKET_WIDTH = 1 << 22
+MAX_BUCKET_WIDTH = 1 << 15
 BUCKETS_PER_CORE = 4
 
 
-# Lines one shuffle partition of the bucketed data should hold at most.
-LINES_PER_PARTITION = 1 << 20
+# Lines one shuffle partition of the bucketed data should hold on average.
+LINES_PER_PARTITION = 1 << 18
 
 
 def choose_bucket_layout(df: DataFrame, order_col: str) -> tuple[int, int]:

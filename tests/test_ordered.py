@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators.ordered import fill_forward, number_rows
+from shelfline.operators.ordered import bucket_of, choose_bucket_layout, fill_forward, number_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,12 @@ def test_fill_forward(data, width, inclusive):
         for r in fill_forward(df, "k", F.col("v"), "f", inclusive=inclusive, bucket_width=width).collect()
     }
     assert got == expected
+
+
+def test_tasks_hold_no_more_lines_of_a_longer_dump(spark):
+    for n in (5_000_000, 40_000_000):
+        keys = spark.range(n)
+        width, partitions = choose_bucket_layout(keys, "id")
+        starts = spark.range(0, n, width).repartition(partitions, bucket_of("id", width))
+        fullest = starts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] * width
+        assert fullest <= 1_000_000, (n, width, partitions)
