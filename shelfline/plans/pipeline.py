@@ -50,10 +50,9 @@ def _reject_violations(tables: dict[str, DataFrame], within: dict[str, DataFrame
         raise LoadRejected(f"catalog constraints violated: {detail}")
 
 
-def replace_catalog(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, **notes: object
+def _stage_checked(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, source: str | None, **notes: object
 ) -> dict[str, DataFrame]:
-    """Write, check and commit five new tables; ``notes`` are kept with the commit."""
     version = store.stage_catalog(tables, root)
     try:
         staged = store.open_version(spark, root, version)
@@ -61,10 +60,17 @@ def replace_catalog(
     except Exception:
         store.discard_version(spark, root, version)
         raise
-    store.commit_catalog(spark, root, version, **notes)
+    store.commit_catalog(spark, root, version, source, **notes)
     return staged
 
 
+def replace_catalog(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, **notes: object
+) -> dict[str, DataFrame]:
+    """Write, check and commit five new tables; ``notes`` are kept with the commit."""
+    return _stage_checked(spark, tables, root, None, **notes)
+
+
 def load_catalog(
     meta_lines: DataFrame,
     root: str,
