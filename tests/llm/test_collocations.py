@@ -88,6 +88,14 @@ def test_scores_beyond_64_bits(spark):
     assert row.score == 1000 * (10**13 - 7) * (10**14 + 3) // (10**13 * (10**13 - 1))
 
 
+def test_runs_are_summed_before_they_flow_into_shorter_phrases(spark):
+    runs = [("x", "a b c d e", 2)] * 3 + [("x", "a b c d f", 1), ("x", "a b", 4), ("y", "a b c", 5)]
+    found = collocations.flows(spark.createDataFrame(runs, "lang string, phrase string, n long"))
+    counts = {("x", "a b c d e"): 6, ("x", "a b c d f"): 1, ("x", "a b c d"): 7, ("x", "a b c"): 7, ("x", "a b"): 11}
+    assert {(r.lang, r.phrase): r.n for r in found.collect()} == counts | {("y", "a b c"): 5, ("y", "a b"): 5}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_rows(spark):
     assert collocations.find_collocations(table(spark, ["x"]).limit(0)).count() == 0
     assert collocations.find_collocations(table(spark, [None, "", "one two"])).count() == 0
