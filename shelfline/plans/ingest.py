@@ -72,26 +72,33 @@ def record_summary(lines: DataFrame) -> DataFrame:
     group_name, salesrank, similar, n_categories, n_reviews, n_low_ratings,
     avg_rating, has_title, has_group.
     """
-    rating = F.when(_is(d.KIND_REVIEW), parse_int(token(_tokens(), 4)))
-    tokens = _tokens()
-    return lines.groupBy("record_line_id").agg(
+    tokens, after_colon = _tokens(), F.array(after_first_colon(F.col("text")))
+    # Lines are sorted by record here, so each keeps only what is read from it.
+    values = (
+        F.when(_is(d.KIND_ID) | _is(d.KIND_ASIN), F.slice(tokens, 2, 1))
+        .when(_is(d.KIND_TITLE) | _is(d.KIND_GROUP) | _is(d.KIND_SALESRANK), after_colon)
+        .when(_is(d.KIND_SIMILAR), F.slice(tokens, 3, F.size(tokens)))
+    )
+    rating = F.when(_is(d.KIND_REVIEW), parse_int(token(tokens, 4)))
+    slim = lines.select(
+        "record_line_id", "line_id", "file_name", "kind", values.alias("values"), rating.alias("rating")
+    )
+    value = F.get("values", F.lit(0))
+    return slim.groupBy("record_line_id").agg(
         F.max("file_name").alias("file_name"),
-        _last_of(d.KIND_ID, token(tokens, 1)).alias("source_id"),
+        _last_of(d.KIND_ID, value).alias("source_id"),
         F.max(_is(d.KIND_DISCONTINUED)).alias("discontinued"),
-        _last_of(d.KIND_ASIN, token(tokens, 1)).alias("asin"),
-        _last_of(d.KIND_TITLE, after_first_colon(F.col("text"))).alias("title"),
-        _last_of(d.KIND_GROUP, after_first_colon(F.col("text"))).alias("group_name"),
-        _last_of(
-            d.KIND_SALESRANK, parse_digits(after_first_colon(F.col("text")))
-        ).alias("salesrank"),
+        _last_of(d.KIND_ASIN, value).alias("asin"),
+        _last_of(d.KIND_TITLE, value).alias("title"),
+        _last_of(d.KIND_GROUP, value).alias("group_name"),
+        _last_of(d.KIND_SALESRANK, parse_digits(value)).alias("salesrank"),
         F.coalesce(
-            _last_of(d.KIND_SIMILAR, F.slice(tokens, 3, F.size(tokens))),
-            F.array().cast("array<string>"),
+            _last_of(d.KIND_SIMILAR, F.col("values")), F.array().cast("array<string>")
         ).alias("similar"),
         F.count_if(_is(d.KIND_PATH)).cast("int").alias("n_categories"),
         F.count_if(_is(d.KIND_REVIEW)).cast("int").alias("n_reviews"),
-        F.count_if(rating <= 2).cast("int").alias("n_low_ratings"),
-        F.avg(rating).alias("avg_rating"),
+        F.count_if(F.col("rating") <= 2).cast("int").alias("n_low_ratings"),
+        F.avg("rating").alias("avg_rating"),
         F.max(_is(d.KIND_TITLE)).alias("has_title"),
         F.max(_is(d.KIND_GROUP)).alias("has_group"),
     )

@@ -6,6 +6,7 @@ import pytest
 
 from compare import data_dir
 from shelfline import jobs
+from shelfline.plans.ingest import record_summary
 
 JOBS = [
     "read_records", "extract_attributes", "extract_category_paths", "extract_reviews",
@@ -26,3 +27,9 @@ def test_no_python_evaluation(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_lines_are_summed_up_without_their_text(spark):
+    summary = record_summary(jobs.parse_dump(spark, data_dir("sf0.001")).lines)
+    grouped = summary._jdf.queryExecution().optimizedPlan().children().head().output().toString()
+    assert "text" not in grouped and "toks" not in grouped
