@@ -96,6 +96,24 @@ def test_runs_are_summed_before_they_flow_into_shorter_phrases(spark):
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_words_and_pairs_are_counted_as_hashes(spark):
+    docs = table(spark, ["one two", "One\ttwo", "two one", "three four. One"]).withColumn("lang", F.lit("x"))
+    found = collocations.frequent_hashes(docs, 2)
+    assert found.dtypes == [("hash", "int")]
+    # "one", "two", "one two", and both words at the end of a piece.
+    assert found.distinct().count() == found.count() == 5
+
+
+def test_many_runs_do_not_emit_the_same_words_again(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "PHRASES_PER_TASK", 400)
+    texts = [" ".join(f"w{(k * k + j * j * (k + 3)) % 31}" for j in range(100)) for k in range(60)]
+    full = np.full(1 << collocations.BITMAP_BITS - 3, 255, np.uint8)
+    docs = table(spark, texts).withColumn("lang", F.lit("x")).coalesce(1)
+    rows = collocations.count_phrases(docs, collocations.path_runs(full, 5)).collect()
+    words = [r.phrase for r in rows if r.phrase and " " not in r.phrase]
+    assert len(rows) > 1000 and len(words) == len(set(words)) == len({w for t in texts for w in t.split()})
+
+
 def test_no_rows(spark):
     assert collocations.find_collocations(table(spark, ["x"]).limit(0)).count() == 0
     assert collocations.find_collocations(table(spark, [None, "", "one two"])).count() == 0
